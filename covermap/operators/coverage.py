@@ -25,19 +25,29 @@ from covermap.operators.memberships import active_memberships, first_parent_per_
 DEFAULT_CATEGORIES = ("EMIS", "TPP", "Unknown")
 
 
-def practice_supplier_roster(partner_rows: DataFrame, extracts: DataFrame) -> DataFrame:
-    """Every active membership with its practice's latest supplier and that line's file."""
-    latest = latest_line_per_practice(extracts, ["supplier_name"]).select(
-        "practice_code", "supplier_name", "source_file"
+def practice_supplier_roster(
+    partner_rows: DataFrame, extracts: DataFrame, scope: tuple[str, ...] = ()
+) -> DataFrame:
+    """Every active membership with its practice's latest supplier and that line's file.
+
+    With ``scope`` (e.g. a bundle id) memberships only meet lines of the
+    same scope value.
+    """
+    latest = latest_line_per_practice(extracts, ["supplier_name"], scope).select(
+        *scope, "practice_code", "supplier_name", "source_file"
     )
-    return active_memberships(partner_rows).join(latest, "practice_code", "left").select(
-        "sheet_row", "practice_code", "pcn_code", "sub_icb_code", "supplier_name", "source_file"
+    return active_memberships(partner_rows, scope).join(
+        latest, [*scope, "practice_code"], "left"
+    ).select(
+        *scope, "sheet_row", "practice_code", "pcn_code", "sub_icb_code", "supplier_name", "source_file"
     )
 
 
-def counted_memberships(partner_rows: DataFrame, extracts: DataFrame) -> DataFrame:
+def counted_memberships(
+    partner_rows: DataFrame, extracts: DataFrame, scope: tuple[str, ...] = ()
+) -> DataFrame:
     """Roster rows that take part in the counts: a network and a known supplier."""
-    return practice_supplier_roster(partner_rows, extracts).filter(
+    return practice_supplier_roster(partner_rows, extracts, scope).filter(
         F.col("pcn_code").isNotNull() & F.col("supplier_name").isNotNull()
     )
 
@@ -51,7 +61,9 @@ def pcn_supplier_counts(partner_rows: DataFrame, extracts: DataFrame) -> DataFra
     )
 
 
-def category_counts(counted: DataFrame, categories: list[str] | tuple[str, ...]) -> DataFrame:
+def category_counts(
+    counted: DataFrame, categories: list[str] | tuple[str, ...], scope: tuple[str, ...] = ()
+) -> DataFrame:
     """Wide form: one row per network present, one zero-filled count per category.
 
     Values outside ``categories`` are counted nowhere but still create the
@@ -60,7 +72,7 @@ def category_counts(counted: DataFrame, categories: list[str] | tuple[str, ...])
     if len(set(categories)) != len(categories):
         raise ValueError(f"categories repeat: {categories}")
     aggs = [F.count_if(F.col("supplier_name") == F.lit(c)).alias(c) for c in categories]
-    return counted.groupBy("pcn_code").agg(*aggs)
+    return counted.groupBy(*scope, "pcn_code").agg(*aggs)
 
 
 def pcn_supplier_pivot(
@@ -73,16 +85,18 @@ def coverage_table(
     partner_rows: DataFrame,
     extracts: DataFrame,
     categories: list[str] | tuple[str, ...] = DEFAULT_CATEGORIES,
+    scope: tuple[str, ...] = (),
 ) -> DataFrame:
     """Per network: a count per category and the parent of its first active row.
 
     The caller runs the uniqueness check (``assert_unique_active``) first;
-    this function only builds the lazy plan.
+    this function only builds the lazy plan. ``scope`` columns make each
+    scope value (e.g. each bundle) an independent coverage table.
     """
-    counts = category_counts(counted_memberships(partner_rows, extracts), categories)
-    parents = first_parent_per_pcn(partner_rows).select("pcn_code", "sub_icb_code")
-    return counts.join(parents, "pcn_code", "left").select(
-        "pcn_code", *categories, "sub_icb_code"
+    counts = category_counts(counted_memberships(partner_rows, extracts, scope), categories, scope)
+    parents = first_parent_per_pcn(partner_rows, scope).select(*scope, "pcn_code", "sub_icb_code")
+    return counts.join(parents, [*scope, "pcn_code"], "left").select(
+        *scope, "pcn_code", *categories, "sub_icb_code"
     )
 
 

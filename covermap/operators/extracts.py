@@ -34,7 +34,9 @@ def dedup_lines(extracts: DataFrame) -> DataFrame:
     return extracts.dropDuplicates(LINE_KEY)
 
 
-def latest_line_per_practice(extracts: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def latest_line_per_practice(
+    extracts: DataFrame, columns: list[str] | None = None, scope: tuple[str, ...] = ()
+) -> DataFrame:
     """The whole latest line of every non-null practice code.
 
     Latest means greatest source_file, then greatest line_no; arrival time is
@@ -42,13 +44,19 @@ def latest_line_per_practice(extracts: DataFrame, columns: list[str] | None = No
     is hash-partitioned by practice_code, which a following join on that key
     reuses.
     """
-    carried = [c for c in (columns or EXTRACT_COLUMNS) if c not in ("practice_code", *LINE_KEY)]
+    carried = [
+        c for c in (columns or EXTRACT_COLUMNS) if c not in ("practice_code", *LINE_KEY, *scope)
+    ]
     latest = F.max(F.struct(*LINE_KEY, *carried)).alias("latest")
     return (
         extracts.filter(F.col("practice_code").isNotNull())
-        .groupBy("practice_code")
+        .groupBy(*scope, "practice_code")
         .agg(latest)
-        .select("practice_code", *[F.col(f"latest.{c}").alias(c) for c in (*LINE_KEY, *carried)])
+        .select(
+            *scope,
+            "practice_code",
+            *[F.col(f"latest.{c}").alias(c) for c in (*LINE_KEY, *carried)],
+        )
     )
 
 

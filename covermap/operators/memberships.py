@@ -18,9 +18,14 @@ class DuplicateActivePracticeError(ValueError):
     """Raised when a practice holds more than one active membership."""
 
 
-def active_memberships(partner_rows: DataFrame) -> DataFrame:
-    """Active rows with clean names: sheet_row, practice_code, pcn_code, sub_icb_code."""
+def active_memberships(partner_rows: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+    """Active rows with clean names: sheet_row, practice_code, pcn_code, sub_icb_code.
+
+    ``scope`` columns (e.g. a bundle id) are carried along; each scope value
+    is an independent sheet.
+    """
     return partner_rows.filter(F.col("end_date").isNull()).select(
+        *scope,
         "sheet_row",
         F.col("partner_org_code").alias("practice_code"),
         "pcn_code",
@@ -28,11 +33,11 @@ def active_memberships(partner_rows: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_active_practices(partner_rows: DataFrame) -> DataFrame:
+def duplicate_active_practices(partner_rows: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Practice codes (null as one code) held by two or more active rows."""
     return (
         partner_rows.filter(F.col("end_date").isNull())
-        .groupBy(F.col("partner_org_code").alias("practice_code"))
+        .groupBy(*scope, F.col("partner_org_code").alias("practice_code"))
         .agg(F.count(F.lit(1)).alias("n_rows"), F.min("sheet_row").alias("first_sheet_row"))
         .filter(F.col("n_rows") > 1)
     )
@@ -52,7 +57,7 @@ def assert_unique_active(partner_rows: DataFrame, sample: int = 5) -> None:
         )
 
 
-def first_parent_per_pcn(partner_rows: DataFrame) -> DataFrame:
+def first_parent_per_pcn(partner_rows: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Parent area and practice of each network's first active row in sheet order.
 
     The whole first row wins, so a null parent there stays null. ``min`` of a
@@ -61,9 +66,10 @@ def first_parent_per_pcn(partner_rows: DataFrame) -> DataFrame:
     first = F.min(F.struct("sheet_row", "sub_icb_code", "partner_org_code")).alias("first")
     return (
         partner_rows.filter(F.col("end_date").isNull())
-        .groupBy("pcn_code")
+        .groupBy(*scope, "pcn_code")
         .agg(first)
         .select(
+            *scope,
             "pcn_code",
             F.col("first.sub_icb_code").alias("sub_icb_code"),
             F.col("first.partner_org_code").alias("practice_code"),

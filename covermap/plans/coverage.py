@@ -136,10 +136,11 @@ def supplier_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return long.select("category", F.col("total").cast("bigint").alias("total"), caption.alias("caption"))
 
 
-def share_colour(coverage: DataFrame) -> DataFrame:
+def share_colour(coverage: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """EMIS share against TPP, its colour bin and RGBA for each coverage row."""
     shared = cov.share_columns(coverage).withColumn("colour_bin", colour_bin(F.col("emis_share")))
     return shared.select(
+        *scope,
         "pcn_code", "EMIS", "TPP", "emis_share", "colour_bin", *colour_columns(F.col("colour_bin"))
     )
 
