@@ -295,3 +295,10 @@ def coverage_csv_export_job(
     if output_path:
         sinks.write_lines(out, output_path)
     return out
+
+
+def predict_unknown_supplier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likely supplier of active practices whose latest supplier is missing or Unknown."""
+    from covermap.operators.predict import predict_unknown_supplier
+
+    return predict_unknown_supplier(*_inputs(spark, tables_dir))
