@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from covermap.operators.coverage import practice_supplier_roster
 from covermap.operators.extracts import latest_line_per_practice
+from covermap.session import checkpoint_dir
 
 UNKNOWN = "UNKNOWN"
 LEVELS = ("own_history", "network", "parent", "national")
@@ -160,7 +161,11 @@ def holdout_accuracy(partner_rows: DataFrame, extracts: DataFrame, folds: int =
     earlier = extracts.join(latest_file, "practice_code").filter(
         F.col("source_file") < F.col("_latest_file")
     )
-    history = known_history(earlier)
+    # Every fold reads the same votes and histories: compute them once, into
+    # the shared checkpoint folder.
+    checkpoint_dir(known.sparkSession)
+    known = known.checkpoint()
+    history = known_history(earlier).checkpoint()
     results = None
     for k in range(folds):
         train = known.filter(F.col("fold") != k).drop("fold", "source_file")

@@ -124,3 +124,9 @@ def bundle_coverage_refresh_job(
 
 def write_bundle_statuses(status: DataFrame, path: str) -> None:
     sinks.write_csv(status, path, single_file=True)
+
+
+def bundle_refresh_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per downloaded bundle: refresh status, duplicate practice codes found, networks produced."""
+    _, status = bundle_refresh(spark, tables.bundle_files(spark, tables_dir))
+    return status

@@ -302,3 +302,10 @@ def predict_unknown_supplier_job(spark: SparkSession, tables_dir: str) -> DataFr
     from covermap.operators.predict import predict_unknown_supplier
 
     return predict_unknown_supplier(*_inputs(spark, tables_dir))
+
+
+def supplier_prediction_accuracy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out accuracy of the supplier prediction, per evidence level (5 folds by practice)."""
+    from covermap.operators.predict import holdout_accuracy
+
+    return holdout_accuracy(*_inputs(spark, tables_dir))
