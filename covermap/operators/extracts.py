@@ -24,6 +24,9 @@ from covermap.sources.tables import EXTRACT_COLUMNS
 
 LINE_KEY = ["source_file", "line_no"]
 
+# Largest number of extract files whose arrival times are broadcast to every task.
+BROADCAST_FILES = 100_000
+
 
 def dedup_lines(extracts: DataFrame) -> DataFrame:
     """One row per (source_file, line_no); exact repeats collapse.
@@ -263,10 +266,11 @@ def late_lines(extracts: DataFrame, max_delay_days: float = 14.0) -> DataFrame:
     """Lines that arrived more than ``max_delay_days`` after their file first arrived.
 
     later_files_before counts other, later-named files whose arrival precedes
-    the line. File arrivals form a table with one row per file (monthly files,
-    bounded by the calendar); it is joined by a non-equi condition on a
-    broadcast, which Spark runs as a broadcast nested-loop join over the late
-    lines only.
+    the line. File arrivals form a table with one row per file (monthly
+    files, bounded by the calendar). Its row count is checked first: up to
+    ``BROADCAST_FILES`` files it is broadcast and matched to the late lines
+    by a nested-loop join inside each task; beyond that the same join runs
+    without the broadcast, as a distributed join of late lines and files.
     """
     lines = dedup_lines(extracts.select(*LINE_KEY, "practice_code", "ingested_at"))
     arrivals = lines.groupBy("source_file").agg(F.min("ingested_at").alias("arrival"))
@@ -281,8 +285,10 @@ def late_lines(extracts: DataFrame, max_delay_days: float = 14.0) -> DataFrame:
         F.col("source_file").alias("other_file"), F.col("arrival").alias("other_arrival")
     )
     cond = (F.col("other_file") > F.col("source_file")) & (F.col("other_arrival") < F.col("ingested_at"))
+    if other.count() <= BROADCAST_FILES:
+        other = F.broadcast(other)
     counted = (
-        late.join(F.broadcast(other), cond, "left")
+        late.join(other, cond, "left")
         .groupBy(*LINE_KEY, "practice_code", "ingested_at", "delay_days")
         .agg(F.count("other_file").alias("later_files_before"))
     )
