@@ -2,7 +2,7 @@
 
 The share scale is fixed at 0 (all TPP, blue) to 1 (all EMIS, red) and cut
 into 256 equal bins: ``bin = min(floor(share * 256), 255)``. A missing share
-has no bin and a transparent colour.
+has no bin and is drawn transparent black, RGBA (0, 0, 0, 0).
 
 The palette is the cool-to-warm diverging map of K. Moreland, "Diverging
 Color Maps for Scientific Visualization" (2009): the two end colours are
@@ -117,11 +117,16 @@ def _palette_channel(i: int) -> Column:
 
 
 def colour_columns(bin_col: Column) -> list[Column]:
-    """red, green, blue, alpha for a bin; a null bin is transparent with null RGB."""
+    """red, green, blue, alpha for a bin; a null bin is transparent black (0, 0, 0, 0)."""
     idx = bin_col + 1
+
+    def channel(i: int, name: str) -> Column:
+        # Test the bin itself: the lookup must never see a null index.
+        return F.when(bin_col.isNull(), F.lit(0.0)).otherwise(F.element_at(_palette_channel(i), idx)).alias(name)
+
     return [
-        F.element_at(_palette_channel(0), idx).alias("red"),
-        F.element_at(_palette_channel(1), idx).alias("green"),
-        F.element_at(_palette_channel(2), idx).alias("blue"),
+        channel(0, "red"),
+        channel(1, "green"),
+        channel(2, "blue"),
         F.when(bin_col.isNull(), F.lit(0.0)).otherwise(F.lit(1.0)).alias("alpha"),
     ]
