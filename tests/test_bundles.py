@@ -192,3 +192,36 @@ def test_bundle_inputs_shapes(bundles):
     sheet, lines = bundle_inputs(archives.bundle_members(bundles))
     assert sheet.columns == ["bundle_id", "sheet_row", "partner_org_code", "pcn_code", "sub_icb_code", "end_date"]
     assert lines.columns == ["bundle_id", "source_file", "line_no", "practice_code", "supplier_name"]
+
+
+def test_bundle_path_equals_table_path(spark, sf0001):
+    """The sheet and extract tables written into a bundle give the same coverage as the tables."""
+    from covermap.plans.coverage import coverage_table_job
+    from covermap.sources import tables
+
+    sheet = tables.partner_rows(spark, sf0001).orderBy("sheet_row").collect()
+    rows = [
+        (r.partner_org_code, r.partner_name, r.pcn_code, r.pcn_name, r.sub_icb_code, r.start_date, r.end_date)
+        for r in sheet
+    ]
+    lines = tables.supplier_extracts(spark, sf0001).orderBy("source_file", "line_no").collect()
+    buf = io.StringIO()
+    import csv
+
+    w = csv.writer(buf, lineterminator="\n")
+    w.writerow(["PUBLICATION", "EXTRACT_DATE", "PRACTICE_CODE", "PRACTICE_NAME", "PRACTICE_POSTCODE",
+                "SUB_ICB_CODE", "PCN_CODE", "SUPPLIER_NAME"])
+    for r in lines:
+        w.writerow([r.publication, r.extract_date, r.practice_code, r.practice_name, r.practice_postcode,
+                    r.sub_icb_code, r.pcn_code, r.supplier_name])
+    blob = zipped(
+        {
+            "regmap-all.zip": zipped({"regmap-all.csv": buf.getvalue().encode()}),
+            "partners.zip": zipped({"partners.xlsx": workbook([tuple(x.replace("&", "&amp;").replace("<", "&lt;") if x else x for x in r) for r in rows])}),
+        }
+    )
+    bundles_df = spark.createDataFrame([(1, "data.zip", bytearray(blob))], "bundle_id BIGINT, file_name STRING, content BINARY")
+    got, status = bundle_refresh(spark, bundles_df)
+    assert [r.status for r in status.collect()] == ["ok"]
+    want = {tuple(r) for r in coverage_table_job(spark, sf0001).collect()}
+    assert {tuple(r)[1:] for r in got.collect()} == want
