@@ -1,10 +1,15 @@
-"""CSV files held as binary members (e.g. inside zip bundles) read into rows of text.
+"""Headed CSV files read into rows of text, keeping their line order.
 
-Plain CSV files on storage are read with ``spark.read.csv``; members already
-in a DataFrame are parsed per member with the standard ``csv`` module in a
-Spark task, which keeps every value as text (codes like ``70F`` or ``0123``
-are never numbers), keeps line order and quoted text exactly, and binds
-columns by header name.
+Two entry points:
+
+* ``read_csv_lines`` reads CSV files on storage with ``spark.read.csv``
+  (splittable, no schema inference, so every value stays text) and numbers
+  each file's records from the scan's own position.
+* ``csv_member_rows`` parses files already held as binary members (e.g.
+  inside zip bundles) with the standard ``csv`` module in a Spark task.
+
+Both keep codes like ``70F`` or ``0123`` as text, keep quoted text exactly,
+bind columns by header name and read the usual missing-value markers as null.
 """
 
 from __future__ import annotations
@@ -15,7 +20,7 @@ import io
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,6 +57,45 @@ class CsvHeaderError(ValueError):
     """Raised when a required header is missing."""
 
 
+def read_csv_lines(spark, path: str, columns: dict[str, str] | None = None) -> DataFrame:
+    """Rows of the headed CSV files matching ``path`` (a file, folder or glob).
+
+    Columns: source_file (file name), line_no (the record's position in its
+    file, the first data record being 2), then ``columns`` (header name ->
+    output name; default: every header, lower-cased). No schema is inferred,
+    so every value is text; missing-value markers become null.
+
+    File order comes from the scan itself: the split's start offset in the
+    file, then the row's position within the split. Numbering is a window
+    per file, so one file's rows meet in one task; scale comes from many
+    files, as with monthly extracts.
+    """
+    raw = (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .csv(path)
+    )
+    wanted = columns or {c: c.lower() for c in raw.columns}
+    missing = [c for c in wanted if c not in raw.columns]
+    if missing:
+        raise CsvHeaderError(f"CSV lacks headers {missing!r}")
+    nulls = sorted(NULL_TEXTS - {""})
+    located = raw.select(
+        F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+        *[F.when(~F.col(f"`{h}`").isin(nulls), F.col(f"`{h}`")).alias(n) for h, n in wanted.items()],
+    )
+    order = Window.partitionBy("source_file").orderBy("_block", "_pos")
+    return located.select(
+        "source_file",
+        (F.row_number().over(order) + 1).cast("bigint").alias("line_no"),
+        *wanted.values(),
+    )
+
+
 def csv_records(blob: bytes, columns: dict[str, str]) -> list[tuple[int, list[str | None]]]:
     """(line_no, values) per data record; line_no is the record's first line (header = 1)."""
     text = blob.decode("utf-8-sig")

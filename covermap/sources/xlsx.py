@@ -155,6 +155,20 @@ PARTNER_HEADERS = {
 }
 
 
+def workbook_files(spark, path: str) -> DataFrame:
+    """Workbooks on storage (file, folder or glob) as member rows for ``partner_sheet_rows``.
+
+    Each file is one row, read whole by Spark's binary file source; the
+    bundle id is null and the member path is the file's path.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
+    return files.select(
+        F.lit(None).cast("bigint").alias("bundle_id"),
+        F.col("path").alias("member_path"),
+        "content",
+    )
+
+
 def partner_sheet_rows(
     members: DataFrame, sheet_name: str = PARTNER_SHEET, headers: dict[str, str] | None = None
 ) -> DataFrame:
@@ -177,8 +191,9 @@ def partner_sheet_rows(
         for pdf in batches:
             for bid, path, blob in zip(pdf["bundle_id"], pdf["member_path"], pdf["content"]):
                 recs = sheet_records(bytes(blob), sheet_name, headers)
+                bundle = None if pd.isna(bid) else int(bid)
                 yield pd.DataFrame(
-                    [(int(bid), path, rnum, *vals) for rnum, vals in recs],
+                    [(bundle, path, rnum, *vals) for rnum, vals in recs],
                     columns=[f.name for f in schema.fields],
                 )
 
