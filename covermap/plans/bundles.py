@@ -15,7 +15,6 @@ from covermap.operators import memberships as mem
 from covermap.plans.geo import map_layer
 from covermap.session import checkpoint_dir
 from covermap.sources import archives, delimited, geojson, xlsx
-from covermap.sources import sinks
 from covermap.sources import tables
 
 SCOPE = ("bundle_id",)
@@ -122,10 +121,6 @@ def bundle_coverage_refresh_job(
     return coverage.select("bundle_id", "pcn_code", "EMIS", "TPP", "Unknown", "sub_icb_code")
 
 
-def write_bundle_statuses(status: DataFrame, path: str) -> None:
-    sinks.write_csv(status, path, single_file=True)
-
-
 def bundle_refresh_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per downloaded bundle: refresh status, duplicate practice codes found, networks produced."""
     _, status = bundle_refresh(spark, tables.bundle_files(spark, tables_dir))

@@ -18,6 +18,7 @@ from covermap.functions.csvtext import csv_field, python_csv_field
 from covermap.operators import coverage as cov
 from covermap.operators import extracts as ext
 from covermap.operators import memberships as mem
+from covermap.operators import predict
 from covermap.sources import sinks
 from covermap.sources import tables
 
@@ -299,13 +300,9 @@ def coverage_csv_export_job(
 
 def predict_unknown_supplier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Likely supplier of active practices whose latest supplier is missing or Unknown."""
-    from covermap.operators.predict import predict_unknown_supplier
-
-    return predict_unknown_supplier(*_inputs(spark, tables_dir))
+    return predict.predict_unknown_supplier(*_inputs(spark, tables_dir))
 
 
 def supplier_prediction_accuracy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out accuracy of the supplier prediction, per evidence level (5 folds by practice)."""
-    from covermap.operators.predict import holdout_accuracy
-
-    return holdout_accuracy(*_inputs(spark, tables_dir))
+    return predict.holdout_accuracy(*_inputs(spark, tables_dir))

@@ -18,12 +18,14 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_dedup_job(
     spark: SparkSession, tables_dir: str, output_path: str | None = None
 ) -> DataFrame:
-    """Each file line once; optionally written as a table partitioned by source_file."""
+    """Each file line once; optionally written as a table partitioned by source_file.
+
+    The write spreads each file's lines over several tasks (hash of the line
+    number), so one very large monthly file is not written by a single task.
+    """
     clean = ext.dedup_lines(_lines(spark, tables_dir)).select(*tables.EXTRACT_COLUMNS)
     if output_path:
-        clean.repartition("source_file").write.mode("overwrite").partitionBy("source_file").parquet(
-            output_path
-        )
+        sinks.write_partitioned(clean, output_path, "source_file", spread_by="line_no")
     return clean
 
 

@@ -2,6 +2,7 @@
 
 * ``write_csv``        headed CSV, quoting as spreadsheet tools expect.
 * ``write_lines``      pre-formatted text lines as one ordered file.
+* ``write_partitioned`` parquet partitioned by a column, hot values spread.
 * ``write_keyed``      a parquet table bucketed by key hash, replaced whole.
 * ``upsert_keyed``     merge a batch into such a table, rewriting only the
                        buckets the batch touches.
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from covermap.session import checkpoint_dir
+
 BUCKET_COL = "_bucket"
 
 
@@ -47,6 +50,23 @@ def write_lines(lines: DataFrame, path: str, order_col: str = "line_no", text_co
     )
 
 
+def write_partitioned(
+    df: DataFrame, path: str, partition_col: str, spread_by: str, tasks_per_value: int = 16
+) -> None:
+    """Overwrite ``path`` with ``df`` as parquet partitioned by ``partition_col``.
+
+    Rows of one partition value go to up to ``tasks_per_value`` write tasks
+    (chosen by a hash of ``spread_by``), so a hot value is not one task.
+    """
+    spread = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(tasks_per_value))
+    (
+        df.repartition(F.col(partition_col), spread)
+        .write.mode("overwrite")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+
+
 def key_bucket(keys: list[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
@@ -93,8 +113,6 @@ def upsert_keyed(
     never reads the files it replaces. Re-merging the same batch gives the
     same table when ``merge`` is idempotent (e.g. keep the greatest version).
     """
-    from covermap.session import checkpoint_dir
-
     checkpoint_dir(spark)
     tagged = batch.withColumn(BUCKET_COL, key_bucket(keys, buckets))
     if not table_exists(spark, path):

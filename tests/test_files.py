@@ -7,6 +7,7 @@ import os
 
 from covermap.sources import delimited, tables, xlsx
 
+from compare import spark_rows
 from test_bundles import workbook
 
 HEADER = ["PUBLICATION", "EXTRACT_DATE", "PRACTICE_CODE", "PRACTICE_NAME", "PRACTICE_POSTCODE",
@@ -73,3 +74,12 @@ def test_workbook_file_round_trip(spark, sf0001, scratch):
         (r.partner_org_code, r.pcn_code, r.sub_icb_code, r.end_date) for r in sheet
     ]
     assert all(r.bundle_id is None and r.member_path.endswith("partners.xlsx") for r in got)
+
+
+def test_partitioned_write_keeps_every_line(spark, odd, scratch):
+    from covermap.plans import extracts
+
+    out = os.path.join(scratch, "clean_lines")
+    clean = extracts.extract_dedup_job(spark, odd, output_path=out)
+    back = spark.read.parquet(out).select(*clean.columns)
+    assert spark_rows(back) == spark_rows(clean)
