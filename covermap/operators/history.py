@@ -64,6 +64,42 @@ def practice_supplier_stints(extracts: DataFrame) -> DataFrame:
     ).select("practice_code", "first_file", "supplier_name", "last_file", "n_files")
 
 
+def practice_tenure_summary(extracts: DataFrame) -> DataFrame:
+    """Per supplier, how many files its completed stints lasted.
+
+    A stint is completed when the practice names another supplier in a later
+    file, so its length is final; each practice's open last stint is left
+    out. Stints are first counted per (supplier, length), a table bounded by
+    suppliers times files, and the quantiles are read from running counts
+    over it, so no supplier's stints are ever gathered into one task.
+    Quantiles are nearest-rank: the shortest length whose running count
+    reaches the share.
+    """
+    stints = practice_supplier_stints(extracts)
+    w = Window.partitionBy("practice_code").orderBy("first_file")
+    completed = stints.withColumn("next_first", F.lead("first_file").over(w)).filter(
+        F.col("next_first").isNotNull()
+    )
+    lengths = completed.groupBy("supplier_name", "n_files").agg(F.count(F.lit(1)).alias("n_stints"))
+    by_length = Window.partitionBy("supplier_name").orderBy("n_files")
+    running = lengths.withColumn(
+        "running", F.sum("n_stints").over(by_length.rowsBetween(Window.unboundedPreceding, 0))
+    ).withColumn("total", F.sum("n_stints").over(Window.partitionBy("supplier_name")))
+
+    def reaching(numerator: int, denominator: int):
+        hit = F.col("running") * denominator >= F.col("total") * numerator
+        return F.min(F.when(hit, F.col("n_files")))
+
+    return running.groupBy("supplier_name").agg(
+        F.sum("n_stints").alias("n_completed_stints"),
+        F.min("n_files").alias("min_files"),
+        reaching(1, 2).alias("median_files"),
+        reaching(9, 10).alias("p90_files"),
+        F.max("n_files").alias("max_files"),
+        (F.sum(F.col("n_files") * F.col("n_stints")) / F.sum("n_stints")).alias("mean_files"),
+    )
+
+
 def presence(extracts: DataFrame) -> DataFrame:
     """Distinct (practice_code, file_idx) for every non-null code with a line in a file."""
     present = (

@@ -78,6 +78,11 @@ def monthly_new_and_closed_practices_job(spark: SparkSession, tables_dir: str) -
     return hist.monthly_new_and_closed_practices(_lines(spark, tables_dir))
 
 
+def practice_tenure_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per supplier: completed stints and their length in files (min, median, p90, max, mean)."""
+    return hist.practice_tenure_summary(_lines(spark, tables_dir))
+
+
 def practice_presence_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files missing a practice between its first and last appearance."""
     return hist.practice_presence_gaps(_lines(spark, tables_dir))

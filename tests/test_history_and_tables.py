@@ -62,6 +62,74 @@ def test_stints(history):
     }
 
 
+def brute_tenure(rows):
+    """Completed stint lengths per supplier, by plain Python over (file, line_no, code, supplier)."""
+    last = {}
+    for f, n, code, supplier, _ in rows:
+        if code is not None and ((f, code) not in last or n >= last[(f, code)][0]):
+            last[(f, code)] = (n, supplier)
+    per_practice = {}
+    for (f, code), (_, supplier) in sorted(last.items()):
+        if supplier is not None:
+            per_practice.setdefault(code, []).append(supplier)
+    lengths = {}
+    for suppliers in per_practice.values():
+        runs = []
+        for s in suppliers:
+            if runs and runs[-1][0] == s:
+                runs[-1][1] += 1
+            else:
+                runs.append([s, 1])
+        for s, n in runs[:-1]:
+            lengths.setdefault(s, []).append(n)
+    out = {}
+    for s, ns in lengths.items():
+        ns.sort()
+        k = len(ns)
+        out[s] = (k, ns[0], ns[(k + 1) // 2 - 1], ns[(9 * k + 9) // 10 - 1], ns[-1], sum(ns) / k)
+    return out
+
+
+def test_tenure_summary_against_brute_force(spark):
+    import random
+
+    rnd = random.Random(7)
+    suppliers = ["EMIS", "TPP", "emis", "Unknown", None]
+    rows = []
+    for code in [f"P{i}" for i in range(40)] + [None]:
+        supplier = rnd.choice(suppliers)
+        for m in range(1, 10):
+            if rnd.random() < 0.3:
+                supplier = rnd.choice(suppliers)
+            if rnd.random() < 0.15:
+                continue
+            n = rnd.randint(1, 50)
+            rows.append((f"m{m:02d}.csv", n, code, supplier, m * 30))
+            if rnd.random() < 0.2:
+                rows.append((f"m{m:02d}.csv", n, code, supplier, m * 30))
+    # One code holding many lines in every file, with a changing supplier.
+    for m in range(1, 10):
+        for n in range(100, 130):
+            rows.append((f"m{m:02d}.csv", n, "HOT", ["EMIS", "TPP"][(m // 3) % 2], m * 30))
+    lines = spark.createDataFrame(line(rows), EXTRACT_SCHEMA)
+    got = {
+        r["supplier_name"]: (
+            r["n_completed_stints"],
+            r["min_files"],
+            r["median_files"],
+            r["p90_files"],
+            r["max_files"],
+            r["mean_files"],
+        )
+        for r in hist.practice_tenure_summary(lines).collect()
+    }
+    want = brute_tenure(rows)
+    assert got.keys() == want.keys()
+    for s in want:
+        assert got[s][:5] == want[s][:5]
+        assert got[s][5] == pytest.approx(want[s][5])
+
+
 def test_presence_gaps_and_new_and_closed(history):
     assert {tuple(r) for r in hist.practice_presence_gaps(history).collect()} == {("B", "m2.csv")}
     got = {r.source_file: (r.n_present, r.n_new, r.n_gone, r.n_returning)
