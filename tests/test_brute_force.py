@@ -8,6 +8,7 @@ from collections import defaultdict, deque
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from covermap.plans import coverage, extracts, geo, links
 from covermap.plans.links import crawl_edges
@@ -171,3 +172,52 @@ def test_prediction_covers_every_target_and_is_accurate(spark, sf001, con):
     assert all(r.predicted_supplier is not None and r.basis is not None for r in got)
     accuracy = {r.basis: r.accuracy for r in coverage.supplier_prediction_accuracy_job(spark, sf001).collect()}
     assert accuracy["own_history"] > 0.9
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_map_extents_brute_force(spark, request, folder):
+    """Area boxes from every projected position, and shares from the coverage rows, in Python."""
+    from covermap.operators import features as feat
+
+    tables_dir = request.getfixturevalue(folder)
+    feats = tables.pcn_features(spark, tables_dir)
+    codes = {
+        r["feature_id"]: r["code"]
+        for r in feats.select("feature_id", feat.feature_code(F.col("properties")).alias("code")).collect()
+    }
+    positions = defaultdict(list)
+    for r in geo.reproject_features_job(spark, tables_dir).collect():
+        if r["easting"] is not None:
+            positions[codes[r["feature_id"]]].append((r["feature_id"], r["easting"], r["northing"]))
+    cov_rows = coverage.coverage_table_job(spark, tables_dir).collect()
+    want = {}
+    for r in cov_rows:
+        area = want.setdefault(
+            r["sub_icb_code"], {"n": 0, "mapped": 0, "features": set(), "e": [], "no": [], "EMIS": 0, "TPP": 0}
+        )
+        area["n"] += 1
+        area["EMIS"] += r["EMIS"]
+        area["TPP"] += r["TPP"]
+        pts = positions.get(r["pcn_code"], [])
+        if pts:
+            area["mapped"] += 1
+            area["features"] |= {(r["pcn_code"], p[0]) for p in pts}
+            area["e"] += [p[1] for p in pts]
+            area["no"] += [p[2] for p in pts]
+    got = {r["sub_icb_code"]: r for r in geo.supplier_share_map_extents_job(spark, tables_dir).collect()}
+    assert got.keys() == want.keys()
+    for key, w in want.items():
+        g = got[key]
+        assert (g["n_networks"], g["n_mapped_networks"], g["n_features"]) == (
+            w["n"],
+            w["mapped"],
+            len(w["features"]),
+        )
+        assert (g["EMIS"], g["TPP"]) == (w["EMIS"], w["TPP"])
+        total = w["EMIS"] + w["TPP"]
+        assert g["emis_share"] == (pytest.approx(w["EMIS"] / total) if total else None)
+        if w["e"]:
+            assert (g["min_e"], g["max_e"]) == pytest.approx((min(w["e"]), max(w["e"])))
+            assert (g["min_n"], g["max_n"]) == pytest.approx((min(w["no"]), max(w["no"])))
+        else:
+            assert g["min_e"] is None and g["max_n"] is None
