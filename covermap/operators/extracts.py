@@ -268,9 +268,10 @@ def late_lines(extracts: DataFrame, max_delay_days: float = 14.0) -> DataFrame:
     later_files_before counts other, later-named files whose arrival precedes
     the line. File arrivals form a table with one row per file (monthly
     files, bounded by the calendar). Its row count is checked first: up to
-    ``BROADCAST_FILES`` files it is broadcast and matched to the late lines
-    by a nested-loop join inside each task; beyond that the same join runs
-    without the broadcast, as a distributed join of late lines and files.
+    ``BROADCAST_FILES`` files it is broadcast explicitly and matched to the
+    late lines inside each task. Beyond that no hint is given and Spark
+    sizes the join itself; a non-equi outer join has only the nested-loop
+    strategy, so a file table that large would need a different layout.
     """
     lines = dedup_lines(extracts.select(*LINE_KEY, "practice_code", "ingested_at"))
     arrivals = lines.groupBy("source_file").agg(F.min("ingested_at").alias("arrival"))
