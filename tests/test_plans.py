@@ -21,6 +21,11 @@ JVM_ONLY = {
     "reproject_features": geo.reproject_features_job,
     "supplier_switches": extracts.supplier_switches_job,
     "pcn_share_history": extracts.pcn_share_history_job,
+    "practice_supplier_stints": extracts.practice_supplier_stints_job,
+    "practice_tenure_summary": extracts.practice_tenure_summary_job,
+    "feature_bounds_bng": geo.feature_bounds_bng_job,
+    "feature_area_bng": geo.feature_area_bng_job,
+    "supplier_share_map_extents": geo.supplier_share_map_extents_job,
 }
 
 
@@ -31,6 +36,17 @@ def test_no_python_and_no_product(spark, sf0001, name):
         assert op not in plan, f"{name} plans {op}"
 
 
+@pytest.mark.parametrize("name", sorted(JVM_ONLY))
+def test_no_single_task_stage(spark, sf0001, name):
+    """No unpartitioned window or global sort gathers these jobs' rows into one task."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = physical_plan(JVM_ONLY[name](spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "SinglePartition" not in plan, f"{name} gathers rows into one partition"
+
+
 def test_coverage_scans_are_pruned_and_filtered(spark, sf0001):
     df = coverage.coverage_table_job(spark, sf0001)
     plan = df._jdf.queryExecution().executedPlan().toString()
