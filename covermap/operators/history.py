@@ -48,6 +48,28 @@ def supplier_switches(extracts: DataFrame) -> DataFrame:
     )
 
 
+def monthly_switch_rate(extracts: DataFrame) -> DataFrame:
+    """Per file: practices with a supplier there, how many changed supplier, and the rate.
+
+    A practice has changed in a file when its supplier there differs (exact
+    text) from the one in its previous file with a supplier; its first such
+    file is never a change. The lag runs per practice over at most one row
+    per file, and the per-file counts reduce map-side, so a file holding most
+    lines is no hotter than the rest.
+    """
+    per_file = suppliers_per_file(extracts)
+    w = Window.partitionBy("practice_code").orderBy("source_file")
+    switched = F.coalesce(F.lag("supplier_name").over(w) != F.col("supplier_name"), F.lit(False))
+    flagged = per_file.select("source_file", "supplier_name", switched.alias("switched"))
+    counts = flagged.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n_practices"),
+        F.count_if(F.col("switched")).alias("n_switched"),
+        F.count_if(F.col("switched") & (F.col("supplier_name") == "EMIS")).alias("n_to_emis"),
+        F.count_if(F.col("switched") & (F.col("supplier_name") == "TPP")).alias("n_to_tpp"),
+    )
+    return counts.withColumn("switch_rate", F.col("n_switched") / F.col("n_practices"))
+
+
 def practice_supplier_stints(extracts: DataFrame) -> DataFrame:
     """Maximal runs of consecutive files (with a supplier) naming one supplier."""
     per_file = suppliers_per_file(extracts)

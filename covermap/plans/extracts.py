@@ -68,6 +68,11 @@ def supplier_switches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hist.supplier_switches(_lines(spark, tables_dir))
 
 
+def monthly_switch_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per monthly file: practices with a supplier, supplier changes into it, and the change rate."""
+    return hist.monthly_switch_rate(_lines(spark, tables_dir))
+
+
 def practice_supplier_stints_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unbroken runs of one supplier per practice across the files."""
     return hist.practice_supplier_stints(_lines(spark, tables_dir))

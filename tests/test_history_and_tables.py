@@ -52,6 +52,16 @@ def test_switches_skip_null_files_and_compare_exact_text(history):
     assert got == [("A", "m1.csv", "m3.csv", "EMIS", "emis")]
 
 
+def test_switch_rate_counts_exact_text_changes(history):
+    got = {tuple(r) for r in hist.monthly_switch_rate(history).collect()}
+    # m2 has no practice with a supplier on its last line there, so it has no row.
+    assert got == {
+        ("m1.csv", 3, 0, 0, 0, 0.0),
+        ("m3.csv", 2, 1, 0, 0, 0.5),
+        ("m4.csv", 1, 0, 0, 0, 0.0),
+    }
+
+
 def test_stints(history):
     got = {tuple(r) for r in hist.practice_supplier_stints(history).collect()}
     assert got == {
