@@ -225,3 +225,67 @@ def test_bundle_path_equals_table_path(spark, sf0001):
     assert [r.status for r in status.collect()] == ["ok"]
     want = {tuple(r) for r in coverage_table_job(spark, sf0001).collect()}
     assert {tuple(r)[1:] for r in got.collect()} == want
+
+
+def python_members(blob: bytes):
+    """(member_path, depth, bytes) of a zip and of the zips inside it, by plain zipfile."""
+    out = []
+    with zipfile.ZipFile(io.BytesIO(blob)) as outer:
+        for name in outer.namelist():
+            if name.endswith("/"):
+                continue
+            data = outer.read(name)
+            out.append((name, 1, data))
+            if name.endswith(".zip"):
+                with zipfile.ZipFile(io.BytesIO(data)) as inner:
+                    out += [(f"{name}/{n}", 2, inner.read(n)) for n in inner.namelist() if not n.endswith("/")]
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_bundle_scans_over_the_tables_match_plain_python(spark, request, folder):
+    import fnmatch
+
+    import pandas as pd
+
+    from covermap.plans import bundles as bundle_jobs
+    from covermap.sources import tables
+
+    tables_dir = request.getfixturevalue(folder)
+    members = {}
+    for r in tables.bundle_files(spark, tables_dir).select("bundle_id", "content").collect():
+        for path, depth, data in python_members(bytes(r.content)):
+            members[(r.bundle_id, path)] = (depth, data)
+
+    unpacked = {
+        (r.bundle_id, r.member_path): (r.depth, r.size, bytes(r.content))
+        for r in bundle_jobs.bundle_unpack_job(spark, tables_dir).collect()
+    }
+    assert unpacked == {k: (d, len(b), b) for k, (d, b) in members.items()}
+
+    want_lines = []
+    for (bid, path), (_, data) in members.items():
+        if fnmatch.fnmatch(path.rsplit("/", 1)[-1], "regmap-*.csv"):
+            pdf = pd.read_csv(io.BytesIO(data), dtype=str, encoding="utf-8-sig")
+            for code, supplier in zip(pdf["PRACTICE_CODE"], pdf["SUPPLIER_NAME"]):
+                want_lines.append((bid, path, None if pd.isna(code) else code, None if pd.isna(supplier) else supplier))
+    got_lines = [
+        (r.bundle_id, r.member_path, r.practice_code, r.supplier_name)
+        for r in bundle_jobs.extract_csv_scan_job(spark, tables_dir)
+        .orderBy("bundle_id", "member_path", "line_no")
+        .collect()
+    ]
+    assert got_lines == sorted(want_lines, key=lambda r: (r[0], r[1]))
+
+    want_features = []
+    for (bid, path), (_, data) in members.items():
+        if path.endswith(".json"):
+            for pos, f in enumerate(json.loads(data)["features"]):
+                code = (f.get("properties") or {}).get("code")
+                gtype = (f.get("geometry") or {}).get("type")
+                want_features.append((bid, path, pos, code, gtype))
+    got_features = [
+        (r.bundle_id, r.member_path, r.feature_pos, r.code, r.geometry_type)
+        for r in bundle_jobs.geojson_feature_scan_job(spark, tables_dir).collect()
+    ]
+    assert sorted(got_features, key=repr) == sorted(want_features, key=repr)
