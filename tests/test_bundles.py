@@ -289,3 +289,42 @@ def test_bundle_scans_over_the_tables_match_plain_python(spark, request, folder)
         for r in bundle_jobs.geojson_feature_scan_job(spark, tables_dir).collect()
     ]
     assert sorted(got_features, key=repr) == sorted(want_features, key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_bundle_refresh_over_the_tables_matches_sql_per_bundle(spark, request, folder):
+    """Each bundle's scanned sheet and lines, put through the coverage SQL in DuckDB one bundle at a time."""
+    from collections import Counter
+
+    import duckdb
+
+    from covermap.plans import bundles as bundle_jobs
+    from covermap.plans import reference_sql
+
+    tables_dir = request.getfixturevalue(folder)
+    sheet = bundle_jobs.partner_sheet_scan_job(spark, tables_dir).toPandas()
+    lines = bundle_jobs.extract_csv_scan_job(spark, tables_dir).toPandas()
+    sheet = sheet.rename(columns={"row_number": "sheet_row", "practice_code": "partner_org_code"})
+    lines = lines.rename(columns={"member_path": "source_file"})
+    ids = [r.bundle_id for r in spark.read.parquet(f"{tables_dir}/bundle_files.parquet").select("bundle_id").collect()]
+
+    want_cov, want_status = set(), {}
+    for bid in ids:
+        partner_rows = sheet[sheet.bundle_id == bid]
+        supplier_extracts = lines[lines.bundle_id == bid]
+        active = Counter(c for c, e in zip(partner_rows.partner_org_code, partner_rows.end_date) if e is None)
+        dupes = sum(1 for n in active.values() if n > 1)
+        con = duckdb.connect()
+        con.register("partner_rows", partner_rows)
+        con.register("supplier_extracts", supplier_extracts)
+        rows = [] if dupes else con.execute(reference_sql("coverage_table")).fetchall()
+        want_cov |= {(bid, *r) for r in rows}
+        want_status[bid] = ("failed" if dupes else "ok", dupes, len(rows))
+
+    got_cov = {tuple(r) for r in bundle_jobs.bundle_coverage_refresh_job(spark, tables_dir).collect()}
+    assert got_cov == want_cov
+    got_status = {
+        r.bundle_id: (r.status, r.n_duplicate_codes, r.n_networks)
+        for r in bundle_jobs.bundle_refresh_status_job(spark, tables_dir).collect()
+    }
+    assert got_status == want_status
