@@ -48,6 +48,19 @@ def supplier_switches(extracts: DataFrame) -> DataFrame:
     )
 
 
+def supplier_switch_flows(extracts: DataFrame) -> DataFrame:
+    """Per file and (from, to) supplier pair: how many practices moved between them.
+
+    Counts the changes of ``supplier_switches`` by the file they land in;
+    the count reduces map-side, so a popular pair is no hot group.
+    """
+    return (
+        supplier_switches(extracts)
+        .groupBy(F.col("to_file").alias("source_file"), "from_supplier", "to_supplier")
+        .agg(F.count(F.lit(1)).alias("n_practices"))
+    )
+
+
 def monthly_switch_rate(extracts: DataFrame) -> DataFrame:
     """Per file: practices with a supplier there, how many changed supplier, and the rate.
 

@@ -68,6 +68,11 @@ def supplier_switches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hist.supplier_switches(_lines(spark, tables_dir))
 
 
+def supplier_switch_flows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per monthly file: practices moving from each supplier value to each other one."""
+    return hist.supplier_switch_flows(_lines(spark, tables_dir))
+
+
 def monthly_switch_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per monthly file: practices with a supplier, supplier changes into it, and the change rate."""
     return hist.monthly_switch_rate(_lines(spark, tables_dir))

@@ -62,6 +62,11 @@ def test_switch_rate_counts_exact_text_changes(history):
     }
 
 
+def test_switch_flows_count_moves_by_landing_file(history):
+    got = {tuple(r) for r in hist.supplier_switch_flows(history).collect()}
+    assert got == {("m3.csv", "EMIS", "emis", 1)}
+
+
 def test_stints(history):
     got = {tuple(r) for r in hist.practice_supplier_stints(history).collect()}
     assert got == {

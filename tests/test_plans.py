@@ -24,6 +24,7 @@ JVM_ONLY = {
     "practice_supplier_stints": extracts.practice_supplier_stints_job,
     "practice_tenure_summary": extracts.practice_tenure_summary_job,
     "monthly_switch_rate": extracts.monthly_switch_rate_job,
+    "supplier_switch_flows": extracts.supplier_switch_flows_job,
     "feature_bounds_bng": geo.feature_bounds_bng_job,
     "feature_area_bng": geo.feature_area_bng_job,
     "supplier_share_map_extents": geo.supplier_share_map_extents_job,
