@@ -19,6 +19,7 @@ by a time window.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -91,12 +92,17 @@ def ingest_lines(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        clean = with_parsed_extract_date(batch).select(*INGEST_COLUMNS).dropDuplicates(LINE_KEY)
-        if _table_exists(spark, table_path):
-            files = [r.source_file for r in clean.select("source_file").distinct().collect()]
-            stored = spark.read.parquet(table_path).filter(F.col("source_file").isin(files))
-            clean = clean.join(stored.select(*LINE_KEY), LINE_KEY, "left_anti")
-        clean.write.mode("append").partitionBy("source_file").parquet(table_path)
+        # The batch is read twice (its files, then the write); keep it once.
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            clean = with_parsed_extract_date(batch).select(*INGEST_COLUMNS).dropDuplicates(LINE_KEY)
+            if _table_exists(spark, table_path):
+                files = [r.source_file for r in clean.select("source_file").distinct().collect()]
+                stored = spark.read.parquet(table_path).filter(F.col("source_file").isin(files))
+                clean = clean.join(stored.select(*LINE_KEY), LINE_KEY, "left_anti")
+            clean.write.mode("append").partitionBy("source_file").parquet(table_path)
+        finally:
+            batch.unpersist()
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
