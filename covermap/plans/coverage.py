@@ -119,7 +119,8 @@ def coverage_as_of_file_job(
     return table
 
 
-def _checked_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+def checked_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The coverage table of the tables in ``tables_dir``, after refusing repeated active practices."""
     rows, lines = _inputs(spark, tables_dir)
     mem.assert_unique_active(rows)
     return cov.coverage_table(rows, lines)
@@ -127,7 +128,7 @@ def _checked_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def supplier_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """National EMIS and TPP totals over the coverage table, with the map caption."""
-    coverage = _checked_coverage(spark, tables_dir)
+    coverage = checked_coverage(spark, tables_dir)
     sums = coverage.agg(
         F.coalesce(F.sum("EMIS"), F.lit(0)).alias("EMIS"),
         F.coalesce(F.sum("TPP"), F.lit(0)).alias("TPP"),
@@ -148,12 +149,12 @@ def share_colour(coverage: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
 
 def pcn_share_colour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per network: EMIS share against TPP and its blue-to-red colour."""
-    return share_colour(_checked_coverage(spark, tables_dir))
+    return share_colour(checked_coverage(spark, tables_dir))
 
 
 def share_bin_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Networks per colour bin (null bin included), for the map legend."""
-    coloured = share_colour(_checked_coverage(spark, tables_dir))
+    coloured = share_colour(checked_coverage(spark, tables_dir))
     return coloured.groupBy("colour_bin").agg(
         F.count(F.lit(1)).alias("n_networks"),
         F.sum("EMIS").alias("n_emis"),
@@ -163,7 +164,7 @@ def share_bin_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parent_supplier_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coverage rolled up to parent areas plus one national row (ROLLUP grouping set)."""
-    coverage = _checked_coverage(spark, tables_dir)
+    coverage = checked_coverage(spark, tables_dir)
     rolled = coverage.rollup("sub_icb_code").agg(
         F.grouping("sub_icb_code").alias("g"),
         F.count(F.lit(1)).alias("n_networks"),
@@ -179,7 +180,7 @@ def parent_supplier_rollup_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def network_supplier_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Networks using only EMIS, only TPP, both or neither; all four rows always present."""
-    coverage = _checked_coverage(spark, tables_dir)
+    coverage = checked_coverage(spark, tables_dir)
     e, t = F.col("EMIS") > 0, F.col("TPP") > 0
     practices = F.col("EMIS") + F.col("TPP") + F.col("Unknown")
     classes = {"emis_only": e & ~t, "tpp_only": t & ~e, "both": e & t, "neither": ~e & ~t}
@@ -210,7 +211,7 @@ def approx_share_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFram
     ``percentile_approx`` merges bounded-size sketches from every task, so
     nothing grows with the data; accuracy 10000 keeps ranks within 0.01% of n.
     """
-    shares = cov.share_columns(_checked_coverage(spark, tables_dir)).filter(
+    shares = cov.share_columns(checked_coverage(spark, tables_dir)).filter(
         F.col("emis_share").isNotNull()
     )
     qs = F.array(*[F.lit(q) for q in QUANTILES])
