@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .hashing import mix, shingle_hashes, text_slices, word_hashes
@@ -185,16 +185,14 @@ def ngram_components(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     on_list = Window.partitionBy("ngram")
     lists = settled(
         firsts.select("doc_id", "n", F.explode("short").alias("ngram"))
-        .withColumn("leader", F.min("doc_id").over(on_list))
+        .withColumn("leader", F.min(F.struct("doc_id", "n")).over(on_list))
         .withColumn("last", F.max("doc_id").over(on_list))
-        .where("leader <> last")
+        .where("leader.doc_id <> last")
         .drop("last")
     )
     edges, open_lists, reached = None, lists, None
     for turn in range(LEADER_ROUNDS):
-        shared = open_lists.where("doc_id <> leader").groupBy("doc_id", "leader").agg(F.count("*").alias("c"))
-        best = shared.groupBy("doc_id").agg(F.max(F.struct("c", (-F.col("leader")).alias("other"))).alias("best"))
-        pairs = best.select(F.least("doc_id", -F.col("best.other")).alias("a"), F.greatest("doc_id", -F.col("best.other")).alias("b"))
+        pairs = _best_leaders(open_lists, percent)
         found = _overlapping(pairs, texts, words, percent)
         edges = found if edges is None else reached.select(F.col("component").alias("a"), F.col("doc_id").alias("b")).union(found)
         reached = components(edges)
@@ -210,6 +208,25 @@ def ngram_components(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     return sets.drop("short").join(by_class, ["class_a", "class_b"], "left").select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.when(F.col("doc_id").isNotNull(), F.col("component"))).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def _enough(c: Column, na: Column, nb: Column, percent: int) -> Column:
+    """Whether two sets that meet on c short lists may overlap enough, counting all that the long lists could add."""
+    overlap = F.ceil((na + nb) * percent / (100 + percent) - 1e-9)
+    set_aside = F.ceil(F.greatest(na, nb) * percent / 100 - 1e-9) - 1
+    return (na * 100 >= nb * percent) & (nb * 100 >= na * percent) & (c >= overlap - set_aside)
+
+
+def _best_leaders(lists: DataFrame, percent: int) -> DataFrame:
+    """Each document with the leader it meets most, if that is often enough.
+
+    A leader leads only some of the lists it is on, so pairs may be missed here; the lists
+    that stay open are merged in full later.
+    """
+    leader = F.col("leader.doc_id")
+    met = lists.where(F.col("doc_id") != leader).groupBy("doc_id", "n", leader.alias("other"), F.col("leader.n").alias("m")).agg(F.count("*").alias("c"))
+    best = met.where(_enough(F.col("c"), F.col("n"), F.col("m"), percent)).groupBy("doc_id").agg(F.max_by("other", F.struct("c", -F.col("other"))).alias("other"))
+    return best.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
+
+
 def _still_open(lists: DataFrame, reached: DataFrame, turn: int) -> DataFrame:
     """The lists whose documents lie in several components, each with another leader than before."""
     on_list = Window.partitionBy("ngram")
@@ -220,7 +237,7 @@ def _still_open(lists: DataFrame, reached: DataFrame, turn: int) -> DataFrame:
         .withColumn("low", F.min("component").over(on_list))
         .withColumn("high", F.max("component").over(on_list))
         .where("low <> high")
-        .withColumn("leader", F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id")).over(on_list)["doc_id"])
+        .withColumn("leader", F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id", "n")).over(on_list))
         .drop("low", "high")
     )
 
@@ -229,8 +246,5 @@ def _remaining_pairs(open_lists: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components that occur together on enough short lists to be linked."""
     x = open_lists.select("ngram", F.col("doc_id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
     y = open_lists.select("ngram", F.col("doc_id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
-    sized = (F.col("na") * 100 >= F.col("nb") * percent) & (F.col("nb") * 100 >= F.col("na") * percent)
-    met = x.join(y, "ngram").where((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & sized)
-    overlap = F.ceil((F.col("na") + F.col("nb")) * percent / (100 + percent) - 1e-9)
-    set_aside = F.ceil(F.greatest("na", "nb") * percent / 100 - 1e-9) - 1
-    return met.groupBy("a", "b", "na", "nb").agg(F.count("*").alias("c")).where(F.col("c") >= overlap - set_aside).select("a", "b")
+    met = x.join(y, "ngram").where((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & (F.col("na") * 100 >= F.col("nb") * percent) & (F.col("nb") * 100 >= F.col("na") * percent))
+    return met.groupBy("a", "b", "na", "nb").agg(F.count("*").alias("c")).where(_enough(F.col("c"), F.col("na"), F.col("nb"), percent)).select("a", "b")
