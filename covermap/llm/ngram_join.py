@@ -10,7 +10,7 @@ occur on one of the remaining short lists. Here
 * the long lists are never read: a candidate's n-grams are looked up by binary search in its
   partner's sorted set, which decides the exact overlap;
 * a candidate must occur on as many short lists as its required overlap minus what the
-  long lists could add.
+  long lists could add, so a shared list near a document's last ones is not enough.
 
 Lists count as long by a summary of n-grams frequent in any stretch of the corpus. The
 summary only orders the lists; a poor one costs time, never a link.
@@ -42,7 +42,7 @@ COUNTED_TOGETHER = 1 << 22
 #: Document ids that may be broadcast to pick their texts; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 #: Rounds of comparing each document with its best leader before the remaining lists are merged in full.
-LEADER_ROUNDS = 2
+LEADER_ROUNDS = 1
 
 
 def required(n: int | np.ndarray, percent: int):
@@ -183,20 +183,14 @@ def ngram_components(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     firsts = named.join(classes.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
 
     on_list = Window.partitionBy("ngram")
-    lists = settled(
-        firsts.select("doc_id", "n", F.explode("short").alias("ngram"))
-        .withColumn("leader", F.min(F.struct("doc_id", "n")).over(on_list))
-        .withColumn("last", F.max("doc_id").over(on_list))
-        .where("leader.doc_id <> last")
-        .drop("last")
-    )
-    edges, open_lists, reached = None, lists, None
+    lists = settled(firsts.select("doc_id", "n", F.posexplode("short").alias("place", "ngram")).withColumn("length", F.count("*").over(on_list)).where("length > 1").drop("length"))
+    edges, open_lists, reached = None, lists.withColumn("component", F.col("doc_id")), None
     for turn in range(LEADER_ROUNDS):
-        pairs = _best_leaders(open_lists, percent)
+        pairs = _best_leaders(open_lists, turn, percent)
         found = _overlapping(pairs, texts, words, percent)
         edges = found if edges is None else reached.select(F.col("component").alias("a"), F.col("doc_id").alias("b")).union(found)
         reached = components(edges)
-        open_lists = settled(_still_open(lists, reached, turn + 1))
+        open_lists = settled(_still_open(lists, reached))
         if open_lists.isEmpty():
             break
     else:
@@ -208,43 +202,63 @@ def ngram_components(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     return sets.drop("short").join(by_class, ["class_a", "class_b"], "left").select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.when(F.col("doc_id").isNotNull(), F.col("component"))).otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def _enough(c: Column, na: Column, nb: Column, percent: int) -> Column:
-    """Whether two sets that meet on c short lists may overlap enough, counting all that the long lists could add."""
+def _least_meetings(na: Column, nb: Column, percent: int) -> Column:
+    """On how many short lists two linked sets must meet: the required overlap less all that the long lists could add."""
     overlap = F.ceil((na + nb) * percent / (100 + percent) - 1e-9)
-    set_aside = F.ceil(F.greatest(na, nb) * percent / 100 - 1e-9) - 1
-    return (na * 100 >= nb * percent) & (nb * 100 >= na * percent) & (c >= overlap - set_aside)
+    return overlap - F.ceil(F.greatest(na, nb) * percent / 100 - 1e-9) + 1
+
 
+def _similar_size(na: Column, nb: Column, percent: int) -> Column:
+    return (na * 100 >= nb * percent) & (nb * 100 >= na * percent)
 
-def _best_leaders(lists: DataFrame, percent: int) -> DataFrame:
-    """Each document with the leader it meets most, if that is often enough.
 
-    A leader leads only some of the lists it is on, so pairs may be missed here; the lists
-    that stay open are merged in full later.
+def _best_leaders(lists: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Each document with the leader it meets most, if that is often enough and in another component.
+
+    A list is led first by the document that shares the most of its n-grams, which in a
+    group of edited copies is the one closest to all others, and in later turns by any. A
+    leader leads only some of the lists it is on, so pairs may be missed here; the lists that
+    stay open are merged in full later.
     """
+    if turn:
+        ahead = F.xxhash64("doc_id", F.lit(turn)).cast("double")
+        placed = lists.withColumn("ahead", ahead)
+    else:
+        placed = lists.join(lists.groupBy("doc_id").agg((-F.count("*") / F.first("n")).alias("ahead")), "doc_id")
+    placed = placed.withColumn("leader", F.min(F.struct("ahead", "doc_id", "n", "component")).over(Window.partitionBy("ngram")))
     leader = F.col("leader.doc_id")
-    met = lists.where(F.col("doc_id") != leader).groupBy("doc_id", "n", leader.alias("other"), F.col("leader.n").alias("m")).agg(F.count("*").alias("c"))
-    best = met.where(_enough(F.col("c"), F.col("n"), F.col("m"), percent)).groupBy("doc_id").agg(F.max_by("other", F.struct("c", -F.col("other"))).alias("other"))
+    met = placed.where(F.col("component") != F.col("leader.component")).groupBy("doc_id", "n", leader.alias("other"), F.col("leader.n").alias("m")).agg(F.count("*").alias("c"))
+    often = _similar_size(F.col("n"), F.col("m"), percent) & (F.col("c") >= _least_meetings(F.col("n"), F.col("m"), percent))
+    best = met.where(often).groupBy("doc_id").agg(F.max_by("other", F.struct("c", -F.col("other"))).alias("other"))
     return best.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
 
 
-def _still_open(lists: DataFrame, reached: DataFrame, turn: int) -> DataFrame:
-    """The lists whose documents lie in several components, each with another leader than before."""
+def _still_open(lists: DataFrame, reached: DataFrame) -> DataFrame:
+    """The lists whose documents lie in several components."""
     on_list = Window.partitionBy("ngram")
     return (
-        lists.select("doc_id", "n", "ngram")
-        .join(reached, "doc_id", "left")
+        lists.join(reached, "doc_id", "left")
         .withColumn("component", F.coalesce("component", "doc_id"))
         .withColumn("low", F.min("component").over(on_list))
         .withColumn("high", F.max("component").over(on_list))
         .where("low <> high")
-        .withColumn("leader", F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id", "n")).over(on_list))
         .drop("low", "high")
     )
 
 
 def _remaining_pairs(open_lists: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components that occur together on enough short lists to be linked."""
-    x = open_lists.select("ngram", F.col("doc_id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
-    y = open_lists.select("ngram", F.col("doc_id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
-    met = x.join(y, "ngram").where((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & (F.col("na") * 100 >= F.col("nb") * percent) & (F.col("nb") * 100 >= F.col("na") * percent))
-    return met.groupBy("a", "b", "na", "nb").agg(F.count("*").alias("c")).where(_enough(F.col("c"), F.col("na"), F.col("nb"), percent)).select("a", "b")
+    """All pairs of different components that may still be linked.
+
+    Linked sets meet on at least m short lists. The first of these lists, in the common order,
+    has m - 1 others after it in both sets, so it is not among the last m - 1 of either: only
+    meetings on such lists count. An edited copy begins with its own rare n-grams, which
+    nobody shares, and so meets few others here.
+    """
+
+    def side(k: str) -> DataFrame:
+        short = F.col("n") - F.ceil(F.col("n") * percent / 100 - 1e-9) + 1
+        return open_lists.select("ngram", F.col("doc_id").alias(k), F.col("n").alias(f"n{k}"), F.col("component").alias(f"c{k}"), (short - F.col("place")).alias(f"after_{k}"))
+
+    least = _least_meetings(F.col("na"), F.col("nb"), percent)
+    may_link = _similar_size(F.col("na"), F.col("nb"), percent) & (F.col("after_a") >= least) & (F.col("after_b") >= least)
+    return side("a").join(side("b"), "ngram").where((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & may_link).select("a", "b").distinct()
