@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .line_dedup import without_repeated_lines
 from .mixing import mixed
 from .ngram_join import ngram_components
+from .pieces import PieceModel, encoded_documents
 from .quality import graded_documents
 from .toxicity import scored_toxicity
 from .voronoi_join import top_inner_products
@@ -40,6 +43,12 @@ def page_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem")
 
 
+def encoded_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Piece ids of all documents, with the model in the folder that TOKENIZER_DIR names."""
+    model = PieceModel.read(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return encoded_documents(table(spark, tables_dir, "documents"), model)
+
+
 def source_mixture_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sampling rates that even out sources, languages and topics, and the documents they select."""
     return mixed(table(spark, tables_dir, "documents"))
