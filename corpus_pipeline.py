@@ -19,6 +19,7 @@ from covermap.llm.mixing import mixed
 from covermap.llm.ngram_join import ngram_components
 from covermap.llm.pieces import PieceModel, encoded_documents
 from covermap.llm.quality import tail_probabilities, train_quality
+from covermap.llm.storage import small_side
 from covermap.session import scratch_path
 
 
@@ -37,13 +38,13 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
     others = ngram_components(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(small_side(others), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Sample documents so that sources, languages and topics come closer to even shares."""
     sampled = mixed(docs).where("sampled").select("doc_id")
-    return docs.join(sampled, "doc_id", "left_semi").select(docs.columns)
+    return docs.join(small_side(sampled), "doc_id", "left_semi").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -91,14 +91,18 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, gram
     doc_id count as the earliest.
     """
     runs = repeated_runs(docs, gram_words, window_words).select(F.struct("k_id", "k_text", "runs").alias("__found"))
-    lines = F.split("text", "\n")
 
-    def long_enough(run: Column) -> Column:
-        own = F.slice(lines, run["first"] + 1, run["last"] - run["first"] + 1)
-        return F.aggregate(own, F.lit(0).cast("long"), lambda total, x: total + _words(F.trim(x))) >= least_words
+    def once(value: Column, use) -> Column:
+        """Apply ``use`` to a value that is then computed once, not anew inside each nested function."""
+        return F.get(F.transform(F.array(value), use), F.lit(0))
+
+    def without(lines: Column) -> Column:
+        def long_enough(run: Column) -> Column:
+            own = F.slice(lines, run["first"] + 1, run["last"] - run["first"] + 1)
+            return F.aggregate(own, F.lit(0).cast("long"), lambda total, x: total + _words(F.trim(x))) >= least_words
+
+        return once(F.filter("__found.runs", long_enough), lambda cut: F.array_join(F.filter(lines, lambda x, i: ~F.exists(cut, lambda run: i.between(run["first"], run["last"]))), "\n"))
 
-    cut = F.filter("__found.runs", long_enough)
-    kept = F.filter(lines, lambda x, i: ~F.exists(cut, lambda run: i.between(run["first"], run["last"])))
     same = F.col("doc_id").eqNullSafe(F.col("__found.k_id")) & (F.xxhash64("text") == F.col("__found.k_text"))
-    text = F.when(F.col("__found").isNotNull(), F.array_join(kept, "\n")).otherwise(F.col("text"))
+    text = F.when(F.col("__found").isNotNull(), once(F.split("text", "\n"), without)).otherwise(F.col("text"))
     return docs.join(runs, same, "left").withColumn("text", text).drop("__found")

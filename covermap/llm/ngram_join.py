@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .hashing import mix, shingle_hashes, text_slices, word_hashes
-from .storage import settled
+from .storage import settled, small_side
 
 WORDS = 5
 PERCENT = 80
@@ -39,8 +39,6 @@ PERCENT = 80
 FREQUENT = 1 << 18
 #: N-grams counted together before the summary's rows are given out.
 COUNTED_TOGETHER = 1 << 22
-#: Document ids that may be broadcast to pick their texts; more are joined by a shuffle.
-BROADCAST_IDS = 1_000_000
 #: Rounds of comparing each document with its best leader before the remaining lists are merged in full.
 LEADER_ROUNDS = 1
 
@@ -120,9 +118,7 @@ def _short_lists(texts: DataFrame, words: int, percent: int) -> DataFrame:
 def _overlapping(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose similarity reaches the threshold, by binary search in the partner's sorted set."""
     pairs = settled(pairs)
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    ids = small_side(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
