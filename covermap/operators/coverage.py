@@ -100,18 +100,9 @@ def coverage_table(
     )
 
 
-def counted_categories(counted: DataFrame, limit: int = 10_000) -> list[str]:
-    """Distinct supplier values among counted practices, byte-ordered.
-
-    Only the distinct names reach the driver; more than ``limit`` of them
-    means the column is not a category and the job stops.
-    """
-    names = (
-        counted.select("supplier_name").distinct().orderBy("supplier_name").limit(limit + 1).collect()
-    )
-    if len(names) > limit:
-        raise ValueError(f"more than {limit} distinct supplier values; not a category column")
-    return [r.supplier_name for r in names]
+def counted_categories(counted: DataFrame) -> list[str]:
+    """Distinct supplier values among counted practices, byte-ordered: the export's column names."""
+    return [r.supplier_name for r in counted.select("supplier_name").distinct().orderBy("supplier_name").collect()]
 
 
 def share_columns(df: DataFrame, a: str = "EMIS", b: str = "TPP") -> DataFrame:

@@ -99,16 +99,20 @@ def bundle_refresh(
             coverage.repartition("bundle_id")
             .sortWithinPartitions("bundle_id", "pcn_code")
             .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bundle_id")
             .option("header", True)
             .option("escape", '"')
+            .option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(f"{out}/coverage")
         )
         features = geojson.collection_features(members)
         layer = map_layer(
             coverage, features, keys=("bundle_id", "member_path", "feature_pos"), scope=SCOPE
         )
-        layer.write.mode("overwrite").partitionBy("bundle_id").parquet(f"{out}/map_layer")
+        layer.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bundle_id").parquet(f"{out}/map_layer")
         status.write.mode("overwrite").parquet(f"{out}/status")
     return coverage, status
 

@@ -16,10 +16,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-# A member larger than this (uncompressed) stops the job rather than
-# exhausting a worker; Spark's binary cells are limited to 2 GiB anyway.
-MAX_MEMBER_BYTES = 1 << 30
-
 MEMBER_SCHEMA = T.StructType(
     [
         T.StructField("bundle_id", T.LongType()),
@@ -32,31 +28,27 @@ MEMBER_SCHEMA = T.StructType(
 
 
 class BundleError(ValueError):
-    """Raised when a bundle is not a readable zip or a member is too large."""
+    """Raised when a bundle is not a readable zip."""
 
 
-def _members(blob: bytes, max_bytes: int) -> Iterator[tuple[str, bytes]]:
+def _members(blob: bytes) -> Iterator[tuple[str, bytes]]:
     with zipfile.ZipFile(io.BytesIO(blob)) as zf:
         for info in zf.infolist():
             if info.is_dir():
                 continue
-            if info.file_size > max_bytes:
-                raise BundleError(f"member {info.filename!r} expands to {info.file_size} bytes")
             yield info.filename, zf.read(info)
 
 
-def expand_bundle(bundle_id: int, blob: bytes, max_bytes: int = MAX_MEMBER_BYTES) -> list[tuple]:
-    """(bundle_id, member_path, depth, size, content) rows of one bundle."""
-    rows = []
+def expand_bundle(bundle_id: int, blob: bytes) -> Iterator[tuple]:
+    """(bundle_id, member_path, depth, size, content) rows of one bundle, one member at a time."""
     try:
-        for name, data in _members(blob, max_bytes):
-            rows.append((bundle_id, name, 1, len(data), data))
+        for name, data in _members(blob):
+            yield bundle_id, name, 1, len(data), data
             if name.endswith(".zip"):
-                for inner, inner_data in _members(data, max_bytes):
-                    rows.append((bundle_id, f"{name}/{inner}", 2, len(inner_data), inner_data))
+                for inner, inner_data in _members(data):
+                    yield bundle_id, f"{name}/{inner}", 2, len(inner_data), inner_data
     except zipfile.BadZipFile as exc:
         raise BundleError(f"bundle {bundle_id} is not a valid zip: {exc}") from exc
-    return rows
 
 
 def bundle_members(bundles: DataFrame, id_col: str = "bundle_id", content_col: str = "content") -> DataFrame:
@@ -66,7 +58,7 @@ def bundle_members(bundles: DataFrame, id_col: str = "bundle_id", content_col: s
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for bid, blob in zip(pdf[id_col], pdf[content_col]):
-                rows = expand_bundle(int(bid), bytes(blob))
-                yield pd.DataFrame(rows, columns=[f.name for f in MEMBER_SCHEMA.fields])
+                for row in expand_bundle(int(bid), bytes(blob)):
+                    yield pd.DataFrame([row], columns=MEMBER_SCHEMA.names)
 
     return src.mapInPandas(expand, MEMBER_SCHEMA)

@@ -133,7 +133,7 @@ def csv_member_rows(
         + [T.StructField(n, T.StringType()) for n in names]
     )
     base = F.substring_index(F.col("member_path"), "/", -1)
-    like = fnmatch.translate(name_glob)
+    like = "^" + fnmatch.translate(name_glob)
     files = members.filter(base.rlike(like)).select("bundle_id", "member_path", "content")
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

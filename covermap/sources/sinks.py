@@ -90,10 +90,11 @@ def read_keyed(spark, path: str, schema: str | None = None) -> DataFrame:
 
 
 def table_exists(spark, path: str) -> bool:
+    """Whether a write to ``path`` has completed; a half-written folder is no table."""
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath.suffix("/_SUCCESS")) or fs.exists(hpath)
+    return fs.exists(hpath.suffix("/_SUCCESS"))
 
 
 def upsert_keyed(

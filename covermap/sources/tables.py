@@ -36,7 +36,7 @@ EXTRACT_SCHEMA = (
     "source_file STRING, line_no BIGINT, publication STRING, extract_date STRING, "
     "practice_code STRING, practice_name STRING, practice_postcode STRING, "
     "sub_icb_code STRING, pcn_code STRING, pcn_name STRING, supplier_name STRING, "
-    "ingested_at TIMESTAMP"
+    "ingested_at TIMESTAMP_NTZ"
 )
 
 

@@ -42,13 +42,9 @@ def _col_index(letters: str) -> int:
 
 def _text_of(node) -> str:
     """Concatenated text of ``t`` elements, skipping phonetic runs."""
-    parts = []
-    for child in node.iter():
-        if child.tag == f"{NS_MAIN}rPh":
-            continue
-        if child.tag == f"{NS_MAIN}t":
-            parts.append(child.text or "")
-    return "".join(parts)
+    if node.tag == f"{NS_MAIN}t":
+        return node.text or ""
+    return "".join(_text_of(child) for child in node if child.tag != f"{NS_MAIN}rPh")
 
 
 def _shared_strings(zf: zipfile.ZipFile, path: str | None) -> list[str]:
