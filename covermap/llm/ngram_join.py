@@ -39,8 +39,6 @@ PERCENT = 80
 FREQUENT = 1 << 18
 #: N-grams counted together before the summary's rows are given out.
 COUNTED_TOGETHER = 1 << 22
-#: Rounds of comparing each document with its best leader before the remaining lists are merged in full.
-LEADER_ROUNDS = 1
 
 
 def required(n: int | np.ndarray, percent: int):
@@ -90,7 +88,8 @@ def frequent_ngrams(texts: DataFrame, words: int, most: int = FREQUENT) -> tuple
 
 
 def _short_lists(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc_id, n (set size), class_a and class_b (128 bits naming the set), short: the n-grams of the short lists."""
+    """doc_id, n (set size), class_a and class_b (128 bits naming the set), typical (the part of its n-grams that are frequent ones,
+    of 255) and short: the n-grams of the short lists."""
     frequent = texts.sparkSession.sparkContext.broadcast(frequent_ngrams(texts, words))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,6 +97,7 @@ def _short_lists(texts: DataFrame, words: int, percent: int) -> DataFrame:
         for batch in batches:
             n = np.zeros(batch.num_rows, dtype=np.int64)
             names = np.zeros((2, batch.num_rows), dtype=np.uint64)
+            typical = np.zeros(batch.num_rows, dtype=np.int64)
             short = []
             for row, ngrams in _sets(batch, words):
                 n[row] = len(ngrams)
@@ -107,12 +107,13 @@ def _short_lists(texts: DataFrame, words: int, percent: int) -> DataFrame:
                     at = np.minimum(np.searchsorted(common, ngrams), len(common) - 1)
                     rank = np.where(common[at] == ngrams, ranks[at], 0)
                     ngrams = ngrams[np.argsort(rank, kind="stable")]
+                    typical[row] = 255 * np.count_nonzero(rank) // len(rank)
                 short.append(ngrams[:keep].view(np.int64))
             ends = np.concatenate([[0], np.cumsum([len(x) for x in short])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(short) if short else np.zeros(0, dtype=np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n), pa.array(names[0].view(np.int64)), pa.array(names[1].view(np.int64)), lists], ["doc_id", "n", "class_a", "class_b", "short"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n), pa.array(names[0].view(np.int64)), pa.array(names[1].view(np.int64)), pa.array(typical), lists], ["doc_id", "n", "class_a", "class_b", "typical", "short"])
 
-    return texts.mapInArrow(summarise, "doc_id long, n long, class_a long, class_b long, short array<long>")
+    return texts.mapInArrow(summarise, "doc_id long, n long, class_a long, class_b long, typical long, short array<long>")
 
 
 def _overlapping(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -176,26 +177,26 @@ def ngram_components(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     sets = settled(_short_lists(texts, words, percent))
     named = sets.where("n > 0 AND doc_id IS NOT NULL")
     classes = named.groupBy("class_a", "class_b").agg(F.min("doc_id").alias("first_id"))
-    firsts = named.join(classes.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    firsts = named.join(small_side(classes.select(F.col("first_id").alias("doc_id")).distinct()), "doc_id", "left_semi")
 
     on_list = Window.partitionBy("ngram")
-    lists = settled(firsts.select("doc_id", "n", F.posexplode("short").alias("place", "ngram")).withColumn("length", F.count("*").over(on_list)).where("length > 1").drop("length"))
-    edges, open_lists, reached = None, lists.withColumn("component", F.col("doc_id")), None
-    for turn in range(LEADER_ROUNDS):
-        pairs = _best_leaders(open_lists, turn, percent)
-        found = _overlapping(pairs, texts, words, percent)
-        edges = found if edges is None else reached.select(F.col("component").alias("a"), F.col("doc_id").alias("b")).union(found)
-        reached = components(edges)
-        open_lists = settled(_still_open(lists, reached))
-        if open_lists.isEmpty():
-            break
-    else:
-        pairs = _remaining_pairs(open_lists, percent)
-        found = _overlapping(pairs, texts, words, percent)
-        reached = components(reached.select(F.col("component").alias("a"), F.col("doc_id").alias("b")).union(found))
+    # n, place and typical share one number, as most of these rows only travel to be found alone on their list
+    spot = F.shiftleft("n", 32) + F.shiftleft(F.col("place").cast("long"), 8) + F.col("typical")
+    n, place = F.shiftright("spot", 32), F.shiftright(F.col("spot").bitwiseAND(0xFFFFFFFF), 8)
+    lists = settled(
+        firsts.select("doc_id", "n", "typical", F.posexplode("short").alias("place", "ngram"))
+        .select("doc_id", "ngram", spot.alias("spot"))
+        .withColumn("length", F.count("*").over(on_list))
+        .withColumn("leader", F.max(F.struct(F.col("spot").bitwiseAND(255), "doc_id", n.alias("n"))).over(on_list))
+        .where("length > 1")
+        .select("doc_id", "ngram", n.alias("n"), place.alias("place"), F.col("leader.doc_id").alias("leader"), F.col("leader.n").alias("leader_n"))
+    )
+    reached = components(_overlapping(_best_leaders(lists, percent), texts, words, percent))
+    found = _overlapping(_remaining_pairs(_still_open(lists, reached), percent), texts, words, percent)
+    reached = components(reached.select(F.col("component").alias("a"), F.col("doc_id").alias("b")).union(found))
 
     by_class = classes.join(reached.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select("class_a", "class_b", F.coalesce("component", "first_id").alias("component"))
-    return sets.drop("short").join(by_class, ["class_a", "class_b"], "left").select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.when(F.col("doc_id").isNotNull(), F.col("component"))).otherwise(F.col("doc_id")).alias("component_id"))
+    return sets.drop("short", "typical").join(by_class, ["class_a", "class_b"], "left").select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.when(F.col("doc_id").isNotNull(), F.col("component"))).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def _least_meetings(na: Column, nb: Column, percent: int) -> Column:
@@ -208,32 +209,25 @@ def _similar_size(na: Column, nb: Column, percent: int) -> Column:
     return (na * 100 >= nb * percent) & (nb * 100 >= na * percent)
 
 
-def _best_leaders(lists: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Each document with the leader it meets most, if that is often enough and in another component.
+def _best_leaders(lists: DataFrame, percent: int) -> DataFrame:
+    """Each document with the leader it meets most, if that is often enough.
 
-    A list is led first by the document that shares the most of its n-grams, which in a
-    group of edited copies is the one closest to all others, and in later turns by any. A
-    leader leads only some of the lists it is on, so pairs may be missed here; the lists that
-    stay open are merged in full later.
+    A list is led by the document with the largest part of frequent n-grams: in a group of
+    edited copies, the one closest to all others. A leader leads only some of the lists it is
+    on, so pairs may be missed here; the lists that stay open are merged in full later.
     """
-    if turn:
-        ahead = F.xxhash64("doc_id", F.lit(turn)).cast("double")
-        placed = lists.withColumn("ahead", ahead)
-    else:
-        placed = lists.join(lists.groupBy("doc_id").agg((-F.count("*") / F.first("n")).alias("ahead")), "doc_id")
-    placed = placed.withColumn("leader", F.min(F.struct("ahead", "doc_id", "n", "component")).over(Window.partitionBy("ngram")))
-    leader = F.col("leader.doc_id")
-    met = placed.where(F.col("component") != F.col("leader.component")).groupBy("doc_id", "n", leader.alias("other"), F.col("leader.n").alias("m")).agg(F.count("*").alias("c"))
-    often = _similar_size(F.col("n"), F.col("m"), percent) & (F.col("c") >= _least_meetings(F.col("n"), F.col("m"), percent))
-    best = met.where(often).groupBy("doc_id").agg(F.max_by("other", F.struct("c", -F.col("other"))).alias("other"))
-    return best.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
+    met = lists.where("doc_id <> leader").groupBy("doc_id", "n", "leader", "leader_n").agg(F.count("*").alias("c"))
+    often = _similar_size(F.col("n"), F.col("leader_n"), percent) & (F.col("c") >= _least_meetings(F.col("n"), F.col("leader_n"), percent))
+    best = met.where(often).groupBy("doc_id").agg(F.max_by("leader", F.struct("c", -F.col("leader"))).alias("leader"))
+    return best.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
 
 
 def _still_open(lists: DataFrame, reached: DataFrame) -> DataFrame:
     """The lists whose documents lie in several components."""
     on_list = Window.partitionBy("ngram")
     return (
-        lists.join(reached, "doc_id", "left")
+        lists.drop("leader", "leader_n")
+        .join(small_side(reached), "doc_id", "left")
         .withColumn("component", F.coalesce("component", "doc_id"))
         .withColumn("low", F.min("component").over(on_list))
         .withColumn("high", F.max("component").over(on_list))
