@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from covermap.operators import extracts as ext
@@ -60,52 +60,43 @@ def latest_supplier_upsert_job(
     equals the table after merging those days one by one, at a fraction of
     the jobs. ``merge_unit`` is the run of days merged per pass ('quarter',
     'month', 'week' or 'day'); only the list of those periods reaches the
-    driver.
+    driver, and each pass scans the lines of its own time range.
     """
     table_path = table_path or scratch_path(spark, f"latest-upsert-{uuid.uuid4().hex}")
     lines = tables.supplier_extracts(spark, tables_dir)
-    period = F.date_trunc(merge_unit, F.to_date("ingested_at"))
+    period = F.date_trunc(merge_unit, F.to_date("ingested_at")).cast("date")
+    length = {"quarter": "3 months", "month": "1 month", "week": "7 days", "day": "1 day"}[merge_unit]
     periods = [r.p for r in lines.select(period.alias("p")).distinct().orderBy("p").collect()]
     for start in periods:
-        merge_latest_lines(spark, lines.filter(period == F.lit(start)), table_path)
+        if start is None:
+            batch = lines.filter(F.col("ingested_at").isNull())
+        else:
+            begin = F.lit(start).cast("timestamp_ntz")
+            batch = lines.filter((F.col("ingested_at") >= begin) & (F.col("ingested_at") < begin + F.expr(f"INTERVAL {length}")))
+        merge_latest_lines(spark, batch, table_path)
     return sinks.read_keyed(spark, table_path).select(*LATEST_COLUMNS)
 
 
 def merge_history(old_and_new: DataFrame) -> DataFrame:
     """Merge rule of the membership history table.
 
-    Rows are distinct (practice, network, start, end). A stored current row
-    (no end date) is replaced in place when the incoming sheet ends that
-    (practice, network, start); ``first_sheet_row`` keeps the smallest
-    sheet row seen.
+    Rows are distinct (practice, network, start, end). The rows that a sheet
+    holds for a practice, network and start (nulls equal) replace all stored
+    ones, so a corrected, added or removed end date leaves no old row behind;
+    ``first_sheet_row`` is the smallest sheet row of the combination.
     """
-    key3 = HISTORY_KEY
-    ended_now = (
-        old_and_new.filter(F.col("_incoming") & F.col("end_date").isNotNull())
-        .select(*key3)
-        .distinct()
-        .withColumn("_ended", F.lit(True))
-    )
-    current_now = (
-        old_and_new.filter(F.col("_incoming") & F.col("end_date").isNull())
-        .select(*key3)
-        .distinct()
-        .withColumn("_still_current", F.lit(True))
-    )
-    keyed = old_and_new.join(ended_now, key3, "left").join(current_now, key3, "left")
-    superseded = (
-        ~F.col("_incoming")
-        & F.col("end_date").isNull()
-        & F.coalesce(F.col("_ended"), F.lit(False))
-        & ~F.coalesce(F.col("_still_current"), F.lit(False))
-    )
-    kept = keyed.filter(~superseded)
-    return kept.groupBy("practice_code", "pcn_code", "start_date", "end_date").agg(
+    rows = old_and_new.groupBy(*HISTORY_KEY, "end_date", "_incoming").agg(
         F.first("valid_from").alias("valid_from"),
         F.first("valid_to").alias("valid_to"),
         F.first("is_current").alias("is_current"),
         F.min("first_sheet_row").alias("first_sheet_row"),
-        F.lit(False).alias("_incoming"),
+    )
+    reloaded = F.max("_incoming").over(Window.partitionBy(*HISTORY_KEY))
+    return (
+        rows.withColumn("_reloaded", reloaded)
+        .filter(F.col("_incoming") == F.col("_reloaded"))
+        .drop("_reloaded")
+        .withColumn("_incoming", F.lit(False))
     )
 
 

@@ -219,6 +219,42 @@ def test_membership_history_merge(spark, scratch):
     assert rows2 == {("P1", "2026-01-31", False), ("P2", "31/03/2021", False)}
 
 
+def test_membership_history_corrections_replace_stored_rows(spark, scratch):
+    path = os.path.join(scratch, "corrected-history")
+    schema = "sheet_row BIGINT, partner_org_code STRING, pcn_code STRING, start_date STRING, end_date STRING"
+
+    def load(rows):
+        tbl.merge_membership_sheet(spark, spark.createDataFrame(rows, schema), path)
+        stored = sinks.read_keyed(spark, path).collect()
+        return sorted((r.practice_code, r.pcn_code or "", r.end_date or "", r.is_current) for r in stored)
+
+    load([(1, "P1", "G1", "2019-07-01", "2021-03-31"), (2, "P2", None, "2019-07-01", None),
+          (3, "P3", "G1", "2019-07-01", "2022-01-01"), (4, "P4", "G1", None, None)])
+    second = [(1, "P1", "G1", "2019-07-01", "2021-04-30"), (2, "P2", None, "2019-07-01", "2023-01-01"),
+              (3, "P3", "G1", "2019-07-01", None), (4, "P3", "G1", "2019-07-01", "2020-01-01")]
+    expected = [("P1", "G1", "2021-04-30", False), ("P2", "", "2023-01-01", False), ("P3", "G1", "", True),
+                ("P3", "G1", "2020-01-01", False), ("P4", "G1", "", True)]
+    assert load(second) == expected
+    assert load(second) == expected
+
+
+def test_latest_supplier_upsert_by_day_equals_by_quarter(spark, scratch):
+    folder = os.path.join(scratch, "upsert-tables")
+    lines = spark.createDataFrame(
+        [("2024-02.csv", 1, "P1", "B", dt.datetime(2024, 3, 31, 23, 59)), ("2024-01.csv", 1, "P1", "A", dt.datetime(2024, 4, 1)),
+         ("2024-01.csv", 2, "P2", None, dt.datetime(2024, 1, 5, 8)), ("2024-01.csv", 3, None, "A", dt.datetime(2024, 1, 5, 8)),
+         ("2024-01.csv", 4, "P3", "A", None)],
+        "source_file STRING, line_no BIGINT, practice_code STRING, supplier_name STRING, ingested_at TIMESTAMP_NTZ",
+    )
+    for name in ("practice_name", "pcn_code", "sub_icb_code"):
+        lines = lines.withColumn(name, F.lit("x"))
+    lines.write.parquet(f"{folder}/supplier_extracts.parquet")
+    for unit in ("day", "quarter"):
+        got = tbl.latest_supplier_upsert_job(spark, folder, f"{folder}/{unit}", merge_unit=unit).collect()
+        assert sorted((r.practice_code, r.source_file, r.supplier_name or "") for r in got) == [
+            ("P1", "2024-02.csv", "B"), ("P2", "2024-01.csv", ""), ("P3", "2024-01.csv", "A")]
+
+
 def test_network_components(spark):
     schema = "sheet_row BIGINT, partner_org_code STRING, pcn_code STRING, end_date STRING"
     rows = [(1, "P1", "A", "x"), (2, "P1", "B", None), (3, "P2", "B", None), (4, "P2", "C", "x"),
