@@ -8,7 +8,8 @@ occur on one of the remaining short lists. Here
 
 * the short lists are merged by a shuffle on the n-gram, which brings each list together;
 * the long lists are never read: a candidate's n-grams are looked up by binary search in its
-  partner's sorted set, which decides the exact overlap;
+  partner's sorted set, which decides the exact overlap. A bitmap of each set, a thirtieth of
+  its size, travels first and rules out pairs that cannot overlap enough;
 * a candidate must occur on as many short lists as its required overlap minus what the
   long lists could add, so a shared list near a document's last ones is not enough.
 
@@ -87,9 +88,23 @@ def frequent_ngrams(texts: DataFrame, words: int, most: int = FREQUENT) -> tuple
     return ngrams[order], ranks[order]
 
 
+def _bitmap(ngrams: np.ndarray) -> bytes:
+    """Which remainders the n-grams leave modulo a power of two, two to four times their number."""
+    seen = np.zeros(max(64, 1 << (2 * len(ngrams)).bit_length()), dtype=bool)
+    seen[ngrams & np.uint64(len(seen) - 1)] = True
+    return np.packbits(seen).tobytes()
+
+
+def _halved_to(bitmap: np.ndarray, size: int) -> np.ndarray:
+    """The bitmap for a smaller modulus."""
+    while len(bitmap) > size:
+        bitmap = bitmap[: len(bitmap) // 2] | bitmap[len(bitmap) // 2 :]
+    return bitmap
+
+
 def _short_lists(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """doc_id, n (set size), class_a and class_b (128 bits naming the set), typical (the part of its n-grams that are frequent ones,
-    of 255) and short: the n-grams of the short lists."""
+    of 255), bitmap (of the set) and short: the n-grams of the short lists."""
     frequent = texts.sparkSession.sparkContext.broadcast(frequent_ngrams(texts, words))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +113,7 @@ def _short_lists(texts: DataFrame, words: int, percent: int) -> DataFrame:
             n = np.zeros(batch.num_rows, dtype=np.int64)
             names = np.zeros((2, batch.num_rows), dtype=np.uint64)
             typical = np.zeros(batch.num_rows, dtype=np.int64)
-            short = []
+            short, bitmaps = [], []
             for row, ngrams in _sets(batch, words):
                 n[row] = len(ngrams)
                 names[0, row], names[1, row] = ngrams.sum(), mix(ngrams).sum()
@@ -109,24 +124,52 @@ def _short_lists(texts: DataFrame, words: int, percent: int) -> DataFrame:
                     ngrams = ngrams[np.argsort(rank, kind="stable")]
                     typical[row] = 255 * np.count_nonzero(rank) // len(rank)
                 short.append(ngrams[:keep].view(np.int64))
+                bitmaps.append(_bitmap(ngrams))
             ends = np.concatenate([[0], np.cumsum([len(x) for x in short])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(short) if short else np.zeros(0, dtype=np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n), pa.array(names[0].view(np.int64)), pa.array(names[1].view(np.int64)), pa.array(typical), lists], ["doc_id", "n", "class_a", "class_b", "typical", "short"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n), pa.array(names[0].view(np.int64)), pa.array(names[1].view(np.int64)), pa.array(typical), pa.array(bitmaps, pa.binary()), lists], ["doc_id", "n", "class_a", "class_b", "typical", "bitmap", "short"])
+
+    return texts.mapInArrow(summarise, "doc_id long, n long, class_a long, class_b long, typical long, bitmap binary, short array<long>")
+
+
+def _ids_in(pairs: DataFrame) -> DataFrame:
+    return small_side(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+
+
+def _not_ruled_out(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose bitmaps allow the threshold.
+
+    A remainder seen in one set only stands for at least one n-gram that the other lacks, so
+    the overlap is at most a set's size less its number of such remainders.
+    """
+
+    @F.pandas_udf("boolean")
+    def allowed(size_a: pd.Series, size_b: pd.Series, left: pd.Series, right: pd.Series) -> pd.Series:
+        out = np.zeros(len(left), dtype=bool)
+        for k, (m, n, x, y) in enumerate(zip(size_a, size_b, left, right, strict=True)):
+            x, y = np.frombuffer(x, dtype=np.uint8), np.frombuffer(y, dtype=np.uint8)
+            size = min(len(x), len(y))
+            x, y = _halved_to(x, size), _halved_to(y, size)
+            shared = min(m - int(np.bitwise_count(x & ~y).sum()), n - int(np.bitwise_count(y & ~x).sum()))
+            out[k] = 100 * shared >= percent * (m + n - shared)
+        return pd.Series(out)
 
-    return texts.mapInArrow(summarise, "doc_id long, n long, class_a long, class_b long, typical long, short array<long>")
+    known = sets.select("doc_id", "n", "bitmap").join(_ids_in(pairs), "doc_id", "left_semi")
+    a, b = (known.select(F.col("doc_id").alias(k), F.col("n").alias(f"n_{k}"), F.col("bitmap").alias(f"bitmap_{k}")) for k in "ab")
+    return pairs.join(b, "b").join(a, "a").where(allowed("n_a", "n_b", "bitmap_a", "bitmap_b")).select("a", "b").distinct()
 
 
-def _overlapping(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _overlapping(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose similarity reaches the threshold, by binary search in the partner's sorted set."""
-    pairs = settled(pairs)
-    ids = small_side(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    pairs = settled(_not_ruled_out(settled(pairs), sets, percent))
+    ids = _ids_in(pairs)
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = pa.array([ngrams.tobytes() for _, ngrams in _sets(batch, words)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], ["doc_id", "ngrams"])
 
-    sets = settled(texts.join(ids, "doc_id", "left_semi").mapInArrow(whole_sets, "doc_id long, ngrams binary"))
+    whole = settled(texts.join(ids, "doc_id", "left_semi").mapInArrow(whole_sets, "doc_id long, ngrams binary"))
 
     @F.pandas_udf("boolean")
     def reaches(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -139,7 +182,7 @@ def _overlapping(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -
             out[k] = 100 * shared >= percent * (len(x) + len(y) - shared)
         return pd.Series(out)
 
-    a, b = (sets.select(F.col("doc_id").alias(k), F.col("ngrams").alias(f"ngrams_{k}")) for k in "ab")
+    a, b = (whole.select(F.col("doc_id").alias(k), F.col("ngrams").alias(f"ngrams_{k}")) for k in "ab")
     return pairs.join(b, "b").join(a, "a").where(reaches("ngrams_a", "ngrams_b")).select("a", "b").distinct()
 
 
@@ -191,12 +234,12 @@ def ngram_components(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
         .where("length > 1")
         .select("doc_id", "ngram", n.alias("n"), place.alias("place"), F.col("leader.doc_id").alias("leader"), F.col("leader.n").alias("leader_n"))
     )
-    reached = components(_overlapping(_best_leaders(lists, percent), texts, words, percent))
-    found = _overlapping(_remaining_pairs(_still_open(lists, reached), percent), texts, words, percent)
+    reached = components(_overlapping(_best_leaders(lists, percent), sets, texts, words, percent))
+    found = _overlapping(_remaining_pairs(_still_open(lists, reached), percent), sets, texts, words, percent)
     reached = components(reached.select(F.col("component").alias("a"), F.col("doc_id").alias("b")).union(found))
 
     by_class = classes.join(reached.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select("class_a", "class_b", F.coalesce("component", "first_id").alias("component"))
-    return sets.drop("short", "typical").join(by_class, ["class_a", "class_b"], "left").select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.when(F.col("doc_id").isNotNull(), F.col("component"))).otherwise(F.col("doc_id")).alias("component_id"))
+    return sets.drop("short", "typical", "bitmap").join(by_class, ["class_a", "class_b"], "left").select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.when(F.col("doc_id").isNotNull(), F.col("component"))).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def _least_meetings(na: Column, nb: Column, percent: int) -> Column:
