@@ -5,8 +5,8 @@
     python -m covermap discover_downloads /data/tables --show 20
 
 With ``--out`` the result is written as parquet (overwriting); with
-``--show`` the first rows are printed. Use ``spark-submit -m covermap ...``
-or set the master in the environment to run on a cluster.
+``--show`` the first rows are printed. On a cluster, zip the package and run
+``spark-submit --py-files covermap.zip covermap/__main__.py ...``.
 """
 
 from __future__ import annotations
