@@ -26,6 +26,8 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 #: Words in the table of encoded words, at most, and the characters of its longest word.
 FREQUENT = 100_000
 LONGEST_WORD = 40
+#: Tasks that share the lattice of the frequent words.
+LATTICE_TASKS = 64
 #: Distinct words counted together before their counts are given out.
 COUNTED_TOGETHER = 300_000
 #: Rare words a task remembers.
@@ -94,7 +96,7 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     lowest = min(score for _, _, score in rows) - 10
 
     size = F.length("word")
-    starts = words.select("word", F.explode(F.sequence(F.lit(1), size)).alias("a"))
+    starts = words.repartition(LATTICE_TASKS, "word").select("word", F.explode(F.sequence(F.lit(1), size)).alias("a"))
     spans = starts.select("word", "a", F.explode(F.sequence(F.col("a") + 1, F.least(F.col("a") + longest, size + 1))).alias("b"))
     joined = spans.withColumn("piece", F.substring("word", F.col("a"), F.col("b") - F.col("a"))).join(F.broadcast(pieces), "piece", "left").where("id IS NOT NULL OR b = a + 1")
     code = F.hex(F.encode("piece", "UTF-8"))
