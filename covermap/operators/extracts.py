@@ -24,10 +24,20 @@ from covermap.sources.tables import EXTRACT_COLUMNS
 
 LINE_KEY = ["source_file", "line_no"]
 
-# Largest number of extract files whose arrival times are broadcast to every task.
+# Largest number of extract files whose per-file facts are broadcast to every task.
 BROADCAST_FILES = 100_000
 
 
+def per_file(files: DataFrame) -> DataFrame:
+    """``files``, a table with one row per extract file, marked for broadcast up to ``BROADCAST_FILES`` rows.
+
+    Files are monthly, so a shuffle on their name would bring all lines to a
+    few dozen tasks. With more files than the bound, the names spread the
+    lines well and Spark chooses the join itself.
+    """
+    return F.broadcast(files) if files.count() <= BROADCAST_FILES else files
+
+
 def dedup_lines(extracts: DataFrame) -> DataFrame:
     """One row per (source_file, line_no); exact repeats collapse.
 
@@ -266,18 +276,15 @@ def late_lines(extracts: DataFrame, max_delay_days: float = 14.0) -> DataFrame:
     """Lines that arrived more than ``max_delay_days`` after their file first arrived.
 
     later_files_before counts other, later-named files whose arrival precedes
-    the line. File arrivals form a table with one row per file (monthly
-    files, bounded by the calendar). Its row count is checked first: up to
-    ``BROADCAST_FILES`` files it is broadcast explicitly and matched to the
-    late lines inside each task. Beyond that no hint is given and Spark
-    sizes the join itself; a non-equi outer join has only the nested-loop
-    strategy, so a file table that large would need a different layout.
+    the line. File arrivals form a table with one row per file, which is
+    matched to the lines inside each task. Repeats of a line are alike, so
+    they are dropped only once the few late lines are picked.
     """
-    lines = dedup_lines(extracts.select(*LINE_KEY, "practice_code", "ingested_at"))
-    arrivals = lines.groupBy("source_file").agg(F.min("ingested_at").alias("arrival"))
+    lines = extracts.select(*LINE_KEY, "practice_code", "ingested_at")
+    arrivals = per_file(lines.groupBy("source_file").agg(F.min("ingested_at").alias("arrival")))
     # Wall-clock difference; no time zone is involved for local timestamps.
     micros = F.timestamp_diff("MICROSECOND", F.col("arrival"), F.col("ingested_at"))
-    late = (
+    late = dedup_lines(
         lines.join(arrivals, "source_file")
         .withColumn("delay_days", micros / F.lit(86_400_000_000.0))
         .filter(F.col("delay_days") > max_delay_days)
@@ -286,8 +293,6 @@ def late_lines(extracts: DataFrame, max_delay_days: float = 14.0) -> DataFrame:
         F.col("source_file").alias("other_file"), F.col("arrival").alias("other_arrival")
     )
     cond = (F.col("other_file") > F.col("source_file")) & (F.col("other_arrival") < F.col("ingested_at"))
-    if other.count() <= BROADCAST_FILES:
-        other = F.broadcast(other)
     counted = (
         late.join(other, cond, "left")
         .groupBy(*LINE_KEY, "practice_code", "ingested_at", "delay_days")

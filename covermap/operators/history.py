@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from covermap.operators.extracts import latest_line_per_file
+from covermap.operators.extracts import latest_line_per_file, per_file
 
 
 def file_index(extracts: DataFrame) -> DataFrame:
@@ -135,20 +135,20 @@ def practice_tenure_summary(extracts: DataFrame) -> DataFrame:
     )
 
 
-def presence(extracts: DataFrame) -> DataFrame:
-    """Distinct (practice_code, file_idx) for every non-null code with a line in a file."""
+def presence(extracts: DataFrame, files: DataFrame) -> DataFrame:
+    """Distinct (practice_code, file_idx) for every non-null code with a line in one of ``files``."""
     present = (
         extracts.filter(F.col("practice_code").isNotNull())
         .select("source_file", "practice_code")
         .distinct()
     )
-    return present.join(file_index(extracts), "source_file")
+    return present.join(files, "source_file")
 
 
 def monthly_new_and_closed_practices(extracts: DataFrame) -> DataFrame:
     """Per file: present, new, gone since the previous file, and returning practices."""
-    files = file_index(extracts)
-    pres = presence(extracts).select("practice_code", "file_idx")
+    files = per_file(file_index(extracts))
+    pres = presence(extracts, files).select("practice_code", "file_idx")
     w = Window.partitionBy("practice_code").orderBy("file_idx")
     flagged = pres.select(
         "practice_code",
@@ -188,8 +188,8 @@ def practice_presence_gaps(extracts: DataFrame) -> DataFrame:
     Consecutive present files (by index) bound each gap; only the missing
     indices in between are generated, so the output is exactly the gaps.
     """
-    files = file_index(extracts)
-    pres = presence(extracts).select("practice_code", "file_idx")
+    files = per_file(file_index(extracts))
+    pres = presence(extracts, files).select("practice_code", "file_idx")
     w = Window.partitionBy("practice_code").orderBy("file_idx")
     gaps = (
         pres.select("practice_code", "file_idx", F.lead("file_idx").over(w).alias("next_idx"))

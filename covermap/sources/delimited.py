@@ -63,7 +63,8 @@ def read_csv_lines(spark, path: str, columns: dict[str, str] | None = None) -> D
     Columns: source_file (file name), line_no (the record's position in its
     file, the first data record being 2), then ``columns`` (header name ->
     output name; default: every header, lower-cased). No schema is inferred,
-    so every value is text; missing-value markers become null.
+    so every value is text; missing-value markers become null. All files need
+    the same header; one with other names or another order stops the job.
 
     File order comes from the scan itself: the split's start offset in the
     file, then the row's position within the split. Numbering is a window
@@ -72,6 +73,7 @@ def read_csv_lines(spark, path: str, columns: dict[str, str] | None = None) -> D
     """
     raw = (
         spark.read.option("header", True)
+        .option("enforceSchema", False)
         .option("inferSchema", False)
         .option("escape", '"')
         .option("mode", "PERMISSIVE")

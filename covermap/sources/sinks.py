@@ -6,6 +6,11 @@
 * ``write_keyed``      a parquet table bucketed by key hash, replaced whole.
 * ``upsert_keyed``     merge a batch into such a table, rewriting only the
                        buckets the batch touches.
+* ``read_keyed``       the current rows of such a table.
+
+A keyed table holds versions. Each merge writes its buckets into a new version
+folder, which counts once the write has completed; of each bucket the newest
+complete version is current. A merge that stops halfway thus changes nothing.
 """
 
 from __future__ import annotations
@@ -13,9 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covermap.session import checkpoint_dir
-
 BUCKET_COL = "_bucket"
+VERSION_COL = "_version"
+
+# Per table the bucket folders that this process has written and not yet replaced: bucket -> version.
+_written: dict[str, dict[int, int]] = {}
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -71,30 +78,64 @@ def key_bucket(keys: list[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def _folder(spark, path: str):
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
+
+
+def _numbers(spark, path: str, column: str) -> list[int]:
+    """Values of ``column`` that have a partition folder directly under ``path``."""
+    fs, folder = _folder(spark, path)
+    names = [entry.getPath().getName() for entry in fs.listStatus(folder)] if fs.exists(folder) else []
+    return [int(name.partition("=")[2]) for name in names if name.startswith(f"{column}=")]
+
+
+def _complete_versions(spark, path: str) -> list[str]:
+    """Folders of the versions whose write has completed; the first version completes with the table itself."""
+    folders = {n: f"{path}/{VERSION_COL}={n}" for n in _numbers(spark, path, VERSION_COL)}
+    return [folder for n, folder in folders.items() if table_exists(spark, folder if n else path)]
+
+
+def _current(spark, path: str) -> DataFrame:
+    stored = spark.read.option("basePath", path).parquet(*_complete_versions(spark, path))
+    newest = stored.groupBy(BUCKET_COL).agg(F.max(VERSION_COL).alias(VERSION_COL))
+    # One row per bucket, so the broadcast side never grows with the data.
+    return stored.join(F.broadcast(newest), [BUCKET_COL, VERSION_COL], "left_semi").drop(VERSION_COL)
+
+
+def _replace_own(spark, path: str, version: int) -> None:
+    """Note the buckets of a completed version, and remove those it replaces if this process wrote them."""
+    own = _written.setdefault(path, {})
+    for bucket in _numbers(spark, f"{path}/{VERSION_COL}={version}", BUCKET_COL):
+        if bucket in own:
+            fs, folder = _folder(spark, f"{path}/{VERSION_COL}={own[bucket]}/{BUCKET_COL}={bucket}")
+            fs.delete(folder, True)
+        own[bucket] = version
+
+
 def write_keyed(df: DataFrame, path: str, keys: list[str], buckets: int = 64) -> None:
     """Replace the table at ``path`` with ``df``, laid out in key-hash buckets."""
+    _written.pop(path, None)
     (
-        df.withColumn(BUCKET_COL, key_bucket(keys, buckets))
+        df.withColumn(VERSION_COL, F.lit(0))
+        .withColumn(BUCKET_COL, key_bucket(keys, buckets))
         .repartition(BUCKET_COL)
         .write.mode("overwrite")
-        .partitionBy(BUCKET_COL)
+        .partitionBy(VERSION_COL, BUCKET_COL)
         .parquet(path)
     )
+    _replace_own(df.sparkSession, path, 0)
 
 
-def read_keyed(spark, path: str, schema: str | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(f"{schema}, {BUCKET_COL} INT")
-    return reader.parquet(path).drop(BUCKET_COL)
+def read_keyed(spark, path: str) -> DataFrame:
+    """The current rows of the keyed table at ``path``. A later merge may remove the files behind them."""
+    return _current(spark, path).drop(BUCKET_COL)
 
 
 def table_exists(spark, path: str) -> bool:
     """Whether a write to ``path`` has completed; a half-written folder is no table."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath.suffix("/_SUCCESS"))
+    fs, folder = _folder(spark, path)
+    return fs.exists(folder.suffix("/_SUCCESS"))
 
 
 def upsert_keyed(
@@ -109,25 +150,18 @@ def upsert_keyed(
 
     ``merge(old_and_new)`` receives the stored rows of the touched buckets
     unioned with the batch (same columns) and returns one row per key. Only
-    those buckets are rewritten, with dynamic partition overwrite; the merged
-    rows are checkpointed to the shared checkpoint folder first, so the write
-    never reads the files it replaces. Re-merging the same batch gives the
-    same table when ``merge`` is idempotent (e.g. keep the greatest version).
+    those buckets are written, as a new version of the table. Re-merging the
+    same batch gives the same table when ``merge`` is idempotent (e.g. keep
+    the greatest version). A table takes one writer at a time. Versions that
+    an earlier process left behind are ignored, not removed.
     """
-    checkpoint_dir(spark)
-    tagged = batch.withColumn(BUCKET_COL, key_bucket(keys, buckets))
-    if not table_exists(spark, path):
-        merged = merge(tagged.drop(BUCKET_COL))
-        write_keyed(merged, path, keys, buckets)
+    if not _complete_versions(spark, path):
+        write_keyed(merge(batch), path, keys, buckets)
         return
+    tagged = batch.withColumn(BUCKET_COL, key_bucket(keys, buckets))
     touched = tagged.select(BUCKET_COL).distinct()
-    stored = spark.read.parquet(path)
-    old = stored.join(touched, BUCKET_COL, "left_semi")
-    both = old.unionByName(tagged, allowMissingColumns=False).drop(BUCKET_COL)
-    merged = merge(both).withColumn(BUCKET_COL, key_bucket(keys, buckets)).checkpoint(eager=True)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.repartition(BUCKET_COL).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    old = _current(spark, path).join(touched, BUCKET_COL, "left_semi")
+    merged = merge(old.unionByName(tagged).drop(BUCKET_COL)).withColumn(BUCKET_COL, key_bucket(keys, buckets))
+    version = max(_numbers(spark, path, VERSION_COL)) + 1
+    merged.repartition(BUCKET_COL).write.partitionBy(BUCKET_COL).parquet(f"{path}/{VERSION_COL}={version}")
+    _replace_own(spark, path, version)

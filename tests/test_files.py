@@ -5,6 +5,8 @@ from __future__ import annotations
 import csv
 import os
 
+import pytest
+
 from covermap.sources import delimited, tables, xlsx
 
 from compare import spark_rows
@@ -83,3 +85,12 @@ def test_partitioned_write_keeps_every_line(spark, odd, scratch):
     clean = extracts.extract_dedup_job(spark, odd, output_path=out)
     back = spark.read.parquet(out).select(*clean.columns)
     assert spark_rows(back) == spark_rows(clean)
+
+
+def test_csv_files_with_differing_headers_are_refused(spark, scratch):
+    # Made-up files whose columns stand in different orders.
+    for name, text in (("a.csv", "PRACTICE_CODE,SUPPLIER_NAME\nP1,TPP\n"), ("b.csv", "SUPPLIER_NAME,PRACTICE_CODE\nEMIS,P2\n")):
+        with open(os.path.join(scratch, name), "w") as f:
+            f.write(text)
+    with pytest.raises(Exception, match="header"):
+        delimited.read_csv_lines(spark, scratch, delimited.EXTRACT_CSV_COLUMNS).collect()

@@ -309,3 +309,21 @@ def test_streaming_coverage_retracts_old_supplier(spark, scratch):
 
 def test_extract_columns_match_schema():
     assert [c.split()[0] for c in EXTRACT_SCHEMA.split(", ")] == EXTRACT_COLUMNS
+
+
+def test_half_written_merge_changes_nothing(spark, scratch):
+    path = os.path.join(scratch, "stopped")
+    first = spark.createDataFrame(line([("m1.csv", n, f"P{n}", "TPP", 0) for n in range(40)]), EXTRACT_SCHEMA)
+    tbl.merge_latest_lines(spark, first, path)
+    before = sorted(sinks.read_keyed(spark, path).collect())
+    later = spark.createDataFrame(line([("m2.csv", 1, "P1", "EMIS", 0)]), EXTRACT_SCHEMA)
+    tbl.merge_latest_lines(spark, later, path)
+    merged = sorted(sinks.read_keyed(spark, path).collect())
+    assert len(merged) == 40 and len(set(merged) - set(before)) == 1
+    # A merge that stopped before its end: bucket files without the mark of a completed write.
+    half = os.path.join(path, "_version=2")
+    spark.createDataFrame(merged[:3]).withColumn("_bucket", F.lit(0)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("_bucket").parquet(half)
+    assert not os.path.exists(os.path.join(half, "_SUCCESS"))
+    assert sorted(sinks.read_keyed(spark, path).collect()) == merged
+    tbl.merge_latest_lines(spark, later, path)
+    assert sorted(sinks.read_keyed(spark, path).collect()) == merged

@@ -67,3 +67,20 @@ def test_month_diff_reads_two_files_only(spark, sf0001):
     df = extracts.coverage_month_diff_job(spark, sf0001, "regmap-2026-11.csv", "regmap-2026-12.csv")
     plan = physical_plan(df)
     assert "In(source_file, [regmap-2026-11.csv,regmap-2026-12.csv])" in plan
+
+
+@pytest.mark.parametrize(
+    "job", [extracts.late_line_report_job, extracts.practice_presence_gaps_job, extracts.monthly_new_and_closed_practices_job]
+)
+def test_lines_are_never_shuffled_by_file_alone(spark, sf0001, job):
+    """With Spark's own broadcasts off, as on large tables, no join brings the lines of a month to one task."""
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = physical_plan(job(spark, sf0001))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert "BroadcastHashJoin [source_file" in plan
+    assert "SortMergeJoin [source_file" not in plan
