@@ -29,9 +29,9 @@ LONGEST_WORD = 40
 #: Tasks that share the lattice of the frequent words.
 LATTICE_TASKS = 64
 #: Distinct words counted together before their counts are given out.
-COUNTED_TOGETHER = 300_000
+COUNTED_TOGETHER = 100_000
 #: Rare words a task remembers.
-REMEMBERED = 200_000
+REMEMBERED = 50_000
 
 SPACE = "▁"
 _WORD = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n|[^{SPACE}\n]+")
@@ -164,32 +164,49 @@ class _Words(dict):
         return found
 
 
+def spellings(model: PieceModel) -> list[bytes]:
+    """The bytes that each piece stands for."""
+    return [bytes([int(p.piece[3:5], 16)]) if p.type == BYTE else p.piece.replace(SPACE, " ").encode() if p.type in (NORMAL, USER_DEFINED) else b"" for p in model.parsed().pieces]
+
+
+def _spell(ids: np.ndarray, spelled: list[bytes]) -> str:
+    return b"".join([spelled[i] for i in ids.tolist()])[1:].decode("utf-8", "replace")
+
+
 def encode_texts(docs: DataFrame, model: PieceModel, most: int = FREQUENT) -> Column:
-    """An array column with the piece ids of each whole ``text`` in ``docs``; null and empty texts have none."""
+    """A struct column for each whole ``text`` in ``docs``: ids (its pieces), and restored: whether they spell the text again.
+
+    Null and empty texts have no pieces. Each text is decoded where it was encoded, so no second worker reads the ids.
+    """
     table = encode_words(frequent_words(docs, most), model).toPandas()
     known = {word: np.asarray(ids, dtype=np.int32).tobytes() for word, ids in zip(table["word"], table["ids"], strict=True)}
     shared = docs.sparkSession.sparkContext.broadcast((known, model.content))
+    spelled = spellings(model)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids: array<int>, restored: boolean>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = _Words(*shared.value)
         for texts in batches:
-            found = [b"".join([words[w] for w in words_of(text.as_py() or "")]) for text in texts]
+            found, restored = [], []
+            for text in texts:
+                text = text.as_py() or ""
+                found.append(b"".join([words[w] for w in words_of(text)]))
+                restored.append(_spell(np.frombuffer(found[-1], dtype=np.int32), spelled) == text)
             ends = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found])]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
+            yield pa.StructArray.from_arrays([ids, pa.array(restored, pa.bool_())], ["ids", "restored"])
 
     return encode(F.col("text"))
 
 
 def decode_ids(ids: Column, model: PieceModel) -> Column:
     """The text that a column of piece ids stands for."""
-    parsed = model.parsed()
-    spelled = [bytes([int(p.piece[3:5], 16)]) if p.type == BYTE else p.piece.replace(SPACE, " ").encode() if p.type in (NORMAL, USER_DEFINED) else b"" for p in parsed.pieces]
+    spelled = spellings(model)
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         ends, flat = lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False)
-        return pa.array([b"".join([spelled[i] for i in flat[a:b].tolist()])[1:].decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
+        return pa.array([_spell(flat[a:b], spelled) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
 
     return decode(ids)
 
@@ -199,6 +216,5 @@ def encoded_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     Null texts count as empty ones, which have no pieces.
     """
-    encoded = docs.select("doc_id", "text", encode_texts(docs, model).alias("ids"))
-    restored = decode_ids(F.col("ids"), model) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), restored.alias("restored"))
+    found = docs.select("doc_id", encode_texts(docs, model).alias("found"))
+    return found.select("doc_id", "found.ids", F.size("found.ids").alias("n_tokens"), "found.restored")

@@ -157,7 +157,9 @@ def test_pieces_equal_the_library(spark):
     model = pieces.PieceModel.read(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = ["", " two  spaces ", "line\nbreak\n\n x", "日本 🎉 <s>", "the the the quick quick quick", None] + ["the quick brown house is nearly there"] * 4
     library = sentencepiece.SentencePieceProcessor(model_proto=model.content)
-    got = {r["doc_id"]: r for r in pieces.encoded_documents(documents(spark, list(enumerate(texts))), model).collect()}
+    encoded = pieces.encoded_documents(documents(spark, list(enumerate(texts))), model)
+    got = {r["doc_id"]: r for r in encoded.withColumn("text", pieces.decode_ids(F.col("ids"), model)).collect()}
+    assert [got[i]["text"] for i in range(len(texts))] == [t or "" for t in texts]
     assert [got[i]["ids"] for i in range(len(texts))] == [library.encode(t or "") for t in texts]
     assert all(r["restored"] for r in got.values())
     parsed = model.parsed()
