@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from covermap.plans import coverage, extracts, geo
+from covermap.plans import coverage, extracts, geo, links
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -69,6 +69,34 @@ def test_month_diff_reads_two_files_only(spark, sf0001):
     assert "In(source_file, [regmap-2026-11.csv,regmap-2026-12.csv])" in plan
 
 
+def shuffles(spark, job, tables_dir) -> list[tuple[str, str]]:
+    """Each shuffle in the job's plan: the columns it moves, and the plan below it."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        nodes = [job(spark, tables_dir)._jdf.queryExecution().executedPlan()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    found = []
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            found.append((node.output().mkString(" "), node.toString()))
+        children = node.children()
+        nodes += [children.apply(k) for k in range(children.size())]
+    return found
+
+
+def test_page_text_is_shuffled_only_for_matched_pages(spark, sf0001):
+    assert not [c for c, _ in shuffles(spark, links.crawl_site_summary_job, sf0001) if "html#" in c]
+    for columns, below in shuffles(spark, links.publication_links_job, sf0001):
+        assert "html#" not in columns or "Join" in below
+
+
+@pytest.mark.parametrize("job", [geo.reproject_features_job, geo.feature_bounds_bng_job, geo.supplier_share_map_extents_job])
+def test_shapes_are_never_shuffled(spark, sf0001, job):
+    assert not [c for c, _ in shuffles(spark, job, sf0001) if "geometry#" in c or "c4" in c]
+
+
 @pytest.mark.parametrize(
     "job", [extracts.late_line_report_job, extracts.practice_presence_gaps_job, extracts.monthly_new_and_closed_practices_job]
 )
