@@ -45,7 +45,7 @@ def repeated_runs(docs: DataFrame, gram_words: int = GRAM_WORDS, window_words: i
     lines = (
         docs.where("text IS NOT NULL")
         .select(F.col("doc_id").alias("k_id"), F.xxhash64("text").alias("k_text"), F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-        .select(*_KEY, "pos", F.hash(line).alias("h"), _words(line).cast("long").alias("words"))
+        .select(*_KEY, "pos", F.xxhash64(line).alias("h"), _words(line).cast("long").alias("words"))
         .repartition(*[F.col(k) for k in _KEY])
         .distinct()
     )

@@ -96,6 +96,13 @@ def test_repeated_passages_are_cut_once(spark):
     assert got == want
 
 
+def test_lines_with_equal_short_hashes_stay(spark):
+    texts = [(i, "word " * 59 + str(n)) for i, n in enumerate((1075138, 1105145))]
+    docs = documents(spark, texts)
+    assert docs.select(F.hash("text")).distinct().count() == 1  # equal in 32 bits
+    assert {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(docs).collect()} == dict(texts)
+
+
 def test_archives_round_trip_and_damage(spark, scratch):
     long = "<p>é</p>" * 200
     pages = spark.createDataFrame([(1, "http://a/", long), (2, None, long), (3, "http://b/", None), (4, "c d", "x"), (5, "e", "x")], "page_id long, url string, html string")
