@@ -1,11 +1,9 @@
-"""Removing passages that repeat across or within documents, by winnowing over line hashes.
+"""Removing passages that repeat across or within documents, by hashes of short runs of lines.
 
-A fingerprint is the hash of the lines that begin within GRAM_WORDS words from a line's
-start. Winnowing keeps, of all fingerprints that begin within any WINDOW_WORDS words, the
-smallest. As the choice depends on the lines alone, a repeated run of at least
-GRAM_WORDS + WINDOW_WORDS - 1 words has a fingerprint chosen in each of its copies. A join of
-the positions on the fingerprint links each one to its first occurrence; the match is then
-extended line by line in both directions, and the later run is deleted.
+From each line, the shortest run of lines with at least LEAST_WORDS words is taken forwards,
+and another one backwards. Any line of a longer repeated passage lies in such a run within
+the passage, so a line belongs to a repeated passage exactly if one of its runs was found
+earlier. This holds whichever earlier documents the runs of one passage come from.
 
 All steps are DataFrame operations. Lines travel as hashes; texts are only joined to the
 runs to delete at the end.
@@ -16,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-GRAM_WORDS = 25
-WINDOW_WORDS = 25
+from .storage import settled
+
 #: Repeated runs of fewer words stay.
 LEAST_WORDS = 50
 
@@ -29,17 +27,11 @@ def _words(line: Column) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
-def _equal_from_start(x: Column, y: Column) -> Column:
-    """How many elements two arrays share from their start."""
-    differs = F.array_position(F.zip_with(x, y, lambda a, b: a.eqNullSafe(b)), False)
-    return F.when(differs == 0, F.size(x)).otherwise(differs - 1).cast("int")
-
-
-def repeated_runs(docs: DataFrame, gram_words: int = GRAM_WORDS, window_words: int = WINDOW_WORDS) -> DataFrame:
+def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """(k_id, k_text, runs): per document the stretches of lines (first, last) found earlier in the corpus.
 
     k_id is the doc_id and k_text a hash of the text. Earlier means a smaller (doc_id, text
-    hash), or the same document further up.
+    hash), or the same document further up. Stretches that touch or overlap are joined.
     """
     line = F.trim(F.col("line"))
     lines = (
@@ -49,39 +41,38 @@ def repeated_runs(docs: DataFrame, gram_words: int = GRAM_WORDS, window_words: i
         .repartition(*[F.col(k) for k in _KEY])
         .distinct()
     )
-    in_text = Window.partitionBy(*_KEY).orderBy("pos")
-    begins = F.sum("words").over(in_text) - F.col("words")
-    by_start = Window.partitionBy(*_KEY).orderBy("start")
-    ahead = window_words + gram_words
+    in_text = Window.partitionBy(*_KEY)
+    onward = in_text.orderBy("start").rangeBetween(0, least_words - 1)
+    back = in_text.orderBy("end").rangeBetween(1 - least_words, 0)
     placed = (
-        lines.withColumn("start", begins)
-        .withColumn("after", F.collect_list("h").over(by_start.rangeBetween(0, ahead)))
-        .withColumn("before", F.collect_list("h").over(by_start.rangeBetween(-window_words, -1)))
-        .withColumn("in_gram", F.count("*").over(by_start.rangeBetween(0, gram_words - 1)).cast("int"))
-        .withColumn("end", F.max(F.col("start") + F.col("words")).over(Window.partitionBy(*_KEY)))
-        .withColumn("gram", F.when(F.col("start") + gram_words <= F.col("end"), F.xxhash64(F.slice("after", F.lit(1), F.col("in_gram")))))
-    )
-    chosen = (
-        placed.withColumn("low_ahead", F.min("gram").over(by_start.rangeBetween(0, window_words - 1)))
-        .withColumn("is_low", F.max("low_ahead").over(by_start.rangeBetween(-(window_words - 1), 0)) >= F.col("gram"))
-        .where("is_low")
-        .select(*_KEY, "pos", "gram", "before", "after")
+        lines.withColumn("end", F.sum("words").over(in_text.orderBy("pos")))
+        .withColumn("start", F.col("end") - F.col("words"))
+        .withColumn("whole", F.max("end").over(in_text))
+        .withColumn("onward", F.collect_list("h").over(onward))
+        .withColumn("back", F.collect_list("h").over(back))
     )
-    on_gram = Window.partitionBy("gram").orderBy(*_KEY, "pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    first = F.struct(*_KEY, "pos", "before", "after")
-    matched = chosen.withColumn("first", F.first(first).over(on_gram)).where(~(F.col("first.k_id").eqNullSafe(F.col("k_id")) & (F.col("first.k_text") == F.col("k_text")) & (F.col("first.pos") == F.col("pos"))))
-    back = _equal_from_start(F.reverse("before"), F.reverse("first.before"))
-    onward = _equal_from_start(F.col("after"), F.col("first.after"))
-    pieces = matched.select(*_KEY, (F.col("pos") - back).alias("a"), (F.col("pos") + onward - 1).alias("b"))
 
-    by_begin = Window.partitionBy(*_KEY).orderBy("a", "b")
-    reached = F.max("b").over(by_begin.rowsBetween(Window.unboundedPreceding, -1))
-    joined = pieces.withColumn("opens", (F.coalesce(reached, F.lit(-1)) < F.col("a")).cast("int")).withColumn("run", F.sum("opens").over(by_begin))
-    runs = joined.groupBy(*_KEY, "run").agg(F.min("a").alias("first"), F.max("b").alias("last"))
-    return runs.groupBy(*_KEY).agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs"))
+    def run(hashes: str, first: Column, last: Column) -> Column:
+        return F.struct(F.xxhash64(hashes).alias("run"), first.cast("int").alias("first"), last.cast("int").alias("last"))
 
+    ahead = F.when(F.col("start") + least_words <= F.col("whole"), run("onward", F.col("pos"), F.col("pos") + F.size("onward") - 1))
+    behind = F.when(F.col("end") >= least_words, run("back", F.col("pos") - F.size("back") + 1, F.col("pos")))
+    runs = placed.select(*_KEY, F.explode(F.array_compact(F.array_distinct(F.array(ahead, behind)))).alias("of")).select(*_KEY, "of.*")
+    runs = settled(runs)
 
-def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, gram_words: int = GRAM_WORDS, window_words: int = WINDOW_WORDS) -> DataFrame:
+    # Reduced before the shuffle, and kept, so that the join may split a run that is very common.
+    place = F.struct(*_KEY, "first")
+    earliest = settled(runs.groupBy("run").agg(F.min(place).alias("earliest"), F.max(place).alias("latest")).where("earliest <> latest").select("run", "earliest"))
+    later = runs.join(earliest, "run").where(place != F.col("earliest")).select(*_KEY, "first", "last")
+
+    by_first = in_text.orderBy("first", "last")
+    reached = F.max("last").over(by_first.rowsBetween(Window.unboundedPreceding, -1))
+    joined = later.withColumn("opens", (F.coalesce(reached, F.lit(-2)) + 1 < F.col("first")).cast("int")).withColumn("stretch", F.sum("opens").over(by_first.rowsBetween(Window.unboundedPreceding, 0)))
+    stretches = joined.groupBy(*_KEY, "stretch").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return stretches.groupBy(*_KEY).agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs"))
+
+
+def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """All rows and columns of ``docs``, with later copies of repeated runs of lines cut from the texts.
 
     Lines are compared without outer spaces. A run is deleted where it has at least
@@ -90,18 +81,14 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, gram
     that share doc_id and text are one document and get the same text; documents without
     doc_id count as the earliest.
     """
-    runs = repeated_runs(docs, gram_words, window_words).select(F.struct("k_id", "k_text", "runs").alias("__found"))
+    runs = repeated_runs(docs, least_words).select(F.struct("k_id", "k_text", "runs").alias("__found"))
 
     def once(value: Column, use) -> Column:
         """Apply ``use`` to a value that is then computed once, not anew inside each nested function."""
         return F.get(F.transform(F.array(value), use), F.lit(0))
 
     def without(lines: Column) -> Column:
-        def long_enough(run: Column) -> Column:
-            own = F.slice(lines, run["first"] + 1, run["last"] - run["first"] + 1)
-            return F.aggregate(own, F.lit(0).cast("long"), lambda total, x: total + _words(F.trim(x))) >= least_words
-
-        return once(F.filter("__found.runs", long_enough), lambda cut: F.array_join(F.filter(lines, lambda x, i: ~F.exists(cut, lambda run: i.between(run["first"], run["last"]))), "\n"))
+        return F.array_join(F.filter(lines, lambda x, i: ~F.exists("__found.runs", lambda run: i.between(run["first"], run["last"]))), "\n")
 
     same = F.col("doc_id").eqNullSafe(F.col("__found.k_id")) & (F.xxhash64("text") == F.col("__found.k_text"))
     text = F.when(F.col("__found").isNotNull(), once(F.split("text", "\n"), without)).otherwise(F.col("text"))

@@ -103,6 +103,47 @@ def test_lines_with_equal_short_hashes_stay(spark):
     assert {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(docs).collect()} == dict(texts)
 
 
+def without_earlier_runs(texts, least: int = 50):
+    """Brute force: drop the lines of every run of ``least`` words or more that was found further up or in a smaller id."""
+    seen, out = set(), {}
+    for i, text in sorted(texts):
+        lines, cut = text.split("\n"), set()
+        for a in range(len(lines)):
+            for b in range(a, len(lines)):
+                run = tuple(lines[a : b + 1])
+                if sum(len(x.split(" ")) for x in run) >= least:
+                    cut |= set(range(a, b + 1)) if run in seen else set()
+                    seen.add(run)
+        out[i] = "\n".join(x for k, x in enumerate(lines) if k not in cut)
+    return out
+
+
+def cut_lines(spark, texts):
+    return {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(documents(spark, texts)).collect()}
+
+
+def test_passage_is_cut_though_its_first_line_came_earlier_alone(spark):
+    rng = random.Random(6)
+    common, other = prose(rng, 30), prose(rng, 30)
+    own = [prose(rng, 12) for _ in range(3)]
+    texts = [(0, f"{common}\n{own[0]}"), (1, f"{common}\n{other}\n{own[1]}"), (2, f"{common}\n{other}\n{own[2]}")]
+    assert cut_lines(spark, texts) == dict(texts) | {2: own[2]}
+
+
+def test_cut_lines_equal_brute_force(spark):
+    rng = random.Random(8)
+    pool = [prose(rng, rng.choice([1, 2, 9, 20, 30, 49, 50, 70])) for _ in range(24)]
+    texts = []
+    for i in range(120):
+        lines = [rng.choice(pool) for _ in range(rng.randrange(1, 9))]
+        for _ in range(rng.randrange(3)):
+            source = rng.choice(texts)[1].split("\n") if texts else pool
+            a = rng.randrange(len(source))
+            lines[rng.randrange(len(lines)) :] = source[a : a + 6]
+        texts.append((i, "\n".join(lines)))
+    assert cut_lines(spark, texts) == without_earlier_runs(texts)
+
+
 def test_archives_round_trip_and_damage(spark, scratch):
     long = "<p>é</p>" * 200
     pages = spark.createDataFrame([(1, "http://a/", long), (2, None, long), (3, "http://b/", None), (4, "c d", "x"), (5, "e", "x")], "page_id long, url string, html string")
