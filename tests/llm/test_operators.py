@@ -130,6 +130,12 @@ def test_passage_is_cut_though_its_first_line_came_earlier_alone(spark):
     assert cut_lines(spark, texts) == dict(texts) | {2: own[2]}
 
 
+def test_copies_lose_short_lines_after_long_ones(spark):
+    rng = random.Random(7)
+    text = "\n".join(prose(rng, n) for n in (93, 2, 60, 51, 3, 1, 120, 4))
+    assert cut_lines(spark, [(0, text), (1, text), (2, "own\n" + text)]) == {0: text, 1: "", 2: "own"}
+
+
 def test_cut_lines_equal_brute_force(spark):
     rng = random.Random(8)
     pool = [prose(rng, rng.choice([1, 2, 9, 20, 30, 49, 50, 70])) for _ in range(24)]
