@@ -8,7 +8,7 @@ that the sample holds a wanted part of all tokens.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pandas as pd
@@ -21,9 +21,11 @@ from .storage import settled
 from .text_features import WIDTH, style_features
 
 MARGINS = ("source", "lang", "topic")
-#: Topics, and the documents their centres are fitted on, at most (chosen by a hash of their id).
+#: Topics, and the documents that give k-means over the corpus its start (chosen by a hash of their id).
 TOPICS = 6
-FIT_ROWS = 3_000
+START_ROWS = 3_000
+#: Rounds of k-means at most; it ends earlier once no centre moves.
+ROUNDS = 20
 #: Default targets raise each margin's own shares to this power: rare values gain, common ones lose.
 TEMPER = 0.7
 #: Part of all tokens that the sample should hold.
@@ -31,12 +33,59 @@ KEEP = 0.5
 NONE = "(none)"
 
 
-def fit_topics(docs: DataFrame, topics: int = TOPICS, fit_rows: int = FIT_ROWS) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """Centres of text features per language, and k-means centres of what remains once these are taken off.
+def _packed_features(docs: DataFrame) -> DataFrame:
+    """(lang, docs, packed): text features of all documents, compressed in blocks of one language each."""
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            langs = batch.column("lang").to_pandas()
+            for first, data, offsets in text_slices(batch.column("text")):
+                x = style_features(data, offsets)
+                of = langs.iloc[first : first + len(x)]
+                blocks = [(lang, len(at), pa.compress(x[at].tobytes(), codec="lz4", asbytes=True)) for lang, at in of.groupby(of).indices.items()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*blocks), (pa.string(), pa.int64(), pa.binary()), strict=True)], ["lang", "docs", "packed"])
+
+    return docs.select(F.coalesce("lang", F.lit(NONE)).alias("lang"), "text").mapInArrow(packed, "lang string, docs long, packed binary")
+
+
+def _means(blocks: DataFrame, grouped: Callable[[str, np.ndarray], Iterable[tuple[str, np.ndarray, int]]]) -> dict[str, np.ndarray]:
+    """Mean features by key over all documents; ``grouped`` gives a block's (key, sum, count) from its language and features.
 
-    Taking the language's centre off keeps a topic from being merely a language.
+    Sums are taken per partition, then per key, so the driver gets one row for each key.
     """
-    chosen = docs.where("doc_id IS NOT NULL").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
+    kind = "key string, total binary, docs long"
+
+    def added(parts: Iterable[tuple[str, np.ndarray, int]]) -> pa.Table:
+        sums: dict[str, np.ndarray] = {}
+        counts: dict[str, int] = {}
+        for key, total, docs in parts:
+            sums[key] = sums.get(key, 0) + total.astype(np.float64)
+            counts[key] = counts.get(key, 0) + int(docs)
+        return pa.table([pa.array(list(sums), pa.string()), pa.array([x.tobytes() for x in sums.values()], pa.binary()), pa.array(list(counts.values()), pa.int64())], ["key", "total", "docs"])
+
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def parts() -> Iterator[tuple[str, np.ndarray, int]]:
+            for batch in batches:
+                for lang, docs, packed in zip(*(batch.column(c) for c in ("lang", "docs", "packed")), strict=True):
+                    data = pa.decompress(packed.as_buffer(), decompressed_size=docs.as_py() * WIDTH * 4, codec="lz4")
+                    yield from grouped(lang.as_py(), np.frombuffer(data, dtype=np.float32).reshape(-1, WIDTH))
+
+        yield from added(parts()).to_batches()
+
+    def of_key(rows: pa.Table) -> pa.Table:
+        return added((key.as_py(), np.frombuffer(total.as_buffer()), docs.as_py()) for key, total, docs in zip(*(rows.column(c) for c in ("key", "total", "docs")), strict=True))
+
+    found = blocks.mapInArrow(of_partition, kind).groupBy("key").applyInArrow(of_key, kind).collect()
+    return {row["key"]: (np.frombuffer(row["total"]) / row["docs"]).astype(np.float32) for row in found}
+
+
+def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (x @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)
+
+
+def _start(docs: DataFrame, langs: Mapping[str, np.ndarray], topics: int, start_rows: int) -> np.ndarray:
+    """Centres to begin with, from k-means over a few documents."""
+    chosen = docs.where("doc_id IS NOT NULL").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(start_rows)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -44,29 +93,52 @@ def fit_topics(docs: DataFrame, topics: int = TOPICS, fit_rows: int = FIT_ROWS)
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(rows, pa.binary())], ["lang", "features"])
 
     rows = docs.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id").select(F.coalesce("lang", F.lit(NONE)).alias("lang"), "text").mapInArrow(features, "lang string, features binary").toPandas()
-    x = np.frombuffer(b"".join(rows["features"]), dtype=np.float32).reshape(-1, WIDTH)
-    langs = {lang: x[at].mean(axis=0) for lang, at in rows.groupby("lang").indices.items()}
-    x = x - np.stack([langs[lang] for lang in rows["lang"]]) if len(x) else x
-    order = np.lexsort(x[:, :8].T) if len(x) else []  # the same start whatever order the rows came in
-    centres = x[order][np.linspace(0, len(x) - 1, min(topics, len(x))).astype(int)] if len(x) else np.zeros((1, WIDTH), dtype=np.float32)
-    for _ in range(20 if len(x) else 0):
-        nearest = (x @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)
+    if rows.empty:
+        return np.zeros((1, WIDTH), dtype=np.float32)
+    x = np.frombuffer(b"".join(rows["features"]), dtype=np.float32).reshape(-1, WIDTH) - np.stack([langs[lang] for lang in rows["lang"]])
+    order = np.lexsort(x[:, :8].T)  # the same start whatever order the rows came in
+    centres = x[order][np.linspace(0, len(x) - 1, min(topics, len(x))).astype(int)]
+    for _ in range(ROUNDS):
+        nearest = _nearest(x, centres)
         centres = np.stack([x[nearest == k].mean(axis=0) if (nearest == k).any() else c for k, c in enumerate(centres)])
+    return centres
+
+
+def fit_topics(docs: DataFrame, topics: int = TOPICS, start_rows: int = START_ROWS) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """Centres of text features per language, and k-means centres of what remains once these are taken off.
+
+    Both are means over all documents. Taking the language's centre off keeps a topic from
+    being merely a language.
+    """
+    blocks = settled(_packed_features(docs))
+    langs = _means(blocks, lambda lang, x: [(lang, x.sum(axis=0, dtype=np.float64), len(x))])
+    centres = _start(docs, langs, topics, start_rows)
+    for _ in range(ROUNDS):
+
+        def by_topic(lang: str, x: np.ndarray, centres: np.ndarray = centres) -> Iterator[tuple[str, np.ndarray, int]]:
+            x = x - langs[lang]
+            nearest = _nearest(x, centres)
+            for k in np.unique(nearest):
+                yield str(k), x[nearest == k].sum(axis=0), int((nearest == k).sum())
+
+        means = _means(blocks, by_topic)
+        before, centres = centres, np.stack([means.get(str(k), c) for k, c in enumerate(centres)])
+        if np.allclose(before, centres, rtol=0, atol=1e-6):
+            break
     return langs, centres
 
 
 def topic_and_tokens(model: tuple[dict[str, np.ndarray], np.ndarray], text: Column, lang: Column) -> Column:
     """A struct column: the nearest topic's number as text, and the number of words of the whole text."""
     langs, centres = model
-    nowhere = np.zeros(WIDTH, dtype=np.float32)
 
     @F.arrow_udf("struct<topic: string, tokens: long>")
     def found(texts: pa.Array, of: pa.Array) -> pa.Array:
         topics, tokens, of = [], [], of.to_pylist()
         for first, data, offsets in text_slices(texts):
             docs = len(offsets) - 1
-            own = np.stack([langs.get(x, nowhere) for x in of[first : first + docs]])
-            topics.append(((style_features(data, offsets) - own) @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1))
+            own = np.stack([langs[x] for x in of[first : first + docs]])
+            topics.append(_nearest(style_features(data, offsets) - own, centres))
             tokens.append(np.diff(word_hashes(data, offsets)[1]))
         whole = [np.concatenate(x) if x else np.zeros(0, dtype=np.int64) for x in (topics, tokens)]
         return pa.StructArray.from_arrays([pa.array(whole[0].astype(str), pa.string()), pa.array(whole[1].astype(np.int64))], ["topic", "tokens"])

@@ -12,11 +12,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from covermap.llm import chat, line_dedup, mixing, ngram_join, pieces, quality, toxicity, voronoi_join, vp_tree, warc
+from covermap.llm import chat, hashing, line_dedup, mixing, ngram_join, pieces, quality, text_features, toxicity, voronoi_join, vp_tree, warc
 
 WORDS = [a + b for a in "ba ke li mo nu pra sto".split() for b in "dan fer gil hom tus vek".split()]
 DOCS = "doc_id long, text string, lang string, source string, n long, score double"
@@ -207,6 +208,21 @@ def test_mixing_meets_targets(spark):
     assert len(rows) == 301 and 100 < sum(r["sampled"] for r in rows) < 200 and not [r for r in rows if r["doc_id"] == 300][0]["sampled"]
 
 
+def test_topic_centres_are_means_over_all_documents(spark):
+    rng = random.Random(9)
+    rows = [(i, prose(rng, 30) if i % 2 else prose(rng, 30).upper(), "rare" if i == 77 else ("en", "de", None)[i % 3], "s", 1, 0.5) for i in range(200)]
+    langs, centres = mixing.fit_topics(spark.createDataFrame(rows, DOCS), 2, 20)
+    x = np.concatenate([text_features.style_features(data, offsets) for _, data, offsets in hashing.text_slices(pa.array([r[1] for r in rows]))])
+    of = np.array([r[2] or mixing.NONE for r in rows])
+    assert set(langs) == set(of)
+    for lang, centre in langs.items():
+        assert centre == pytest.approx(x[of == lang].mean(axis=0), abs=1e-5)
+    rest = x - np.stack([langs[lang] for lang in of])
+    nearest = ((rest[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    for k, centre in enumerate(centres):
+        assert centre == pytest.approx(rest[nearest == k].mean(axis=0), abs=1e-5)
+
+
 def test_pieces_equal_the_library(spark):
     model = pieces.PieceModel.read(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = ["", " two  spaces ", "line\nbreak\n\n x", "日本 🎉 <s>", "the the the quick quick quick", None] + ["the quick brown house is nearly there"] * 4
