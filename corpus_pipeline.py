@@ -42,8 +42,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics come closer to even shares."""
-    sampled = mixed(docs).where("sampled").select("doc_id")
+    """Sample documents, each once at most, so that sources, languages and topics come closer to even shares."""
+    sampled = mixed(docs, repeat=False).where("sampled").select("doc_id")
     return docs.join(small_side(sampled), "doc_id", "left_semi").select(docs.columns)
 
 

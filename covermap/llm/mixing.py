@@ -2,8 +2,9 @@
 
 Iterative proportional fitting rakes a table of token counts by source, language and topic
 until its margins meet the targets. A cell's weight is its raked over its own share;
-documents are then sampled with probability proportional to their cell's weight, scaled so
-that the sample holds a wanted part of all tokens.
+documents are then sampled in proportion to their cell's weight, scaled so that the sample
+holds a wanted part of all tokens. Documents of cells that need more tokens than they have
+are repeated.
 """
 
 from __future__ import annotations
@@ -175,10 +176,16 @@ def tempered(cells: pd.DataFrame, power: float = TEMPER) -> dict[str, dict[str,
     return out
 
 
-def sampling_rates(cells: pd.DataFrame, fitted: np.ndarray, keep: float = KEEP) -> np.ndarray:
-    """Each cell's sampling probability: min(1, c * weight), with c such that ``keep`` of all tokens are expected."""
+def sampling_rates(cells: pd.DataFrame, fitted: np.ndarray, keep: float = KEEP, repeat: bool = True) -> np.ndarray:
+    """How many copies of each cell's documents to expect, so that the sample has the fitted shares and ``keep`` of all tokens.
+
+    Without ``repeat`` no rate exceeds 1. The others rise to hold ``keep``, and cells that
+    would need repeats stay under their shares.
+    """
     tokens = cells["tokens"].to_numpy(dtype=np.float64)
     weight = np.divide(fitted, tokens / max(tokens.sum(), 1), out=np.zeros_like(fitted), where=tokens > 0)
+    if repeat:
+        return keep * weight
     low, high = 0.0, 1 / max(weight[weight > 0].min(initial=1.0), 1e-12)
     for _ in range(60):
         middle = (low + high) / 2
@@ -186,20 +193,24 @@ def sampling_rates(cells: pd.DataFrame, fitted: np.ndarray, keep: float = KEEP)
     return np.where(tokens > 0, np.minimum(1, high * weight), 0.0)
 
 
-def mixed(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, keep: float = KEEP) -> DataFrame:
-    """One row per document: doc_id, source, lang, topic, tokens, rate (its sampling probability), sampled.
+def mixed(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, keep: float = KEEP, repeat: bool = True) -> DataFrame:
+    """One row per document: doc_id, source, lang, topic, tokens, rate (expected copies), copies, sampled (any copies).
 
     ``targets`` maps source, lang and topic to shares by value; by default they are tempered
     from the corpus. The raked table has a cell for each combination of values that occurs,
     so its size is bounded by the targets, not by the documents. A null source or language
     is a value of its own, named "(none)". Texts without words have no tokens and are never
-    sampled. Sampling hashes the doc_id, so it can be repeated; rows sharing an id stay together.
+    sampled. A rate of 2.3 gives two copies, and a third one with probability 0.3. Sampling
+    hashes the doc_id, so it can be done again with the same result. Without ``repeat`` a
+    document has one copy at most, and rare values may miss their targets.
     """
     model = fit_topics(docs)
     found = docs.select("doc_id", F.coalesce("source", F.lit(NONE)).alias("source"), F.coalesce("lang", F.lit(NONE)).alias("lang"), topic_and_tokens(model, F.col("text"), F.col("lang")).alias("found"))
     found = settled(found.select("doc_id", "source", "lang", "found.topic", "found.tokens"))
     cells = found.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).orderBy(*MARGINS).toPandas()
-    rates = cells.assign(rate=sampling_rates(cells, rake(cells, targets or tempered(cells)), keep))[[*MARGINS, "rate"]]
+    rates = cells.assign(rate=sampling_rates(cells, rake(cells, targets or tempered(cells)), keep, repeat))[[*MARGINS, "rate"]]
     rates = docs.sparkSession.createDataFrame(rates, "source string, lang string, topic string, rate double")
     chance = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("mix")), F.lit(1 << 40)) / (1 << 40)
-    return found.join(F.broadcast(rates), [*MARGINS]).select("doc_id", *MARGINS, "tokens", "rate", ((F.col("tokens") > 0) & (chance < F.col("rate"))).alias("sampled"))
+    extra = (chance < F.col("rate") - F.floor("rate")).cast("long")
+    copies = F.when(F.col("tokens") > 0, F.floor("rate") + extra).otherwise(0)
+    return found.join(F.broadcast(rates), [*MARGINS]).select("doc_id", *MARGINS, "tokens", "rate", copies.alias("copies")).withColumn("sampled", F.col("copies") > 0)

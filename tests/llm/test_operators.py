@@ -208,6 +208,15 @@ def test_mixing_meets_targets(spark):
     assert len(rows) == 301 and 100 < sum(r["sampled"] for r in rows) < 200 and not [r for r in rows if r["doc_id"] == 300][0]["sampled"]
 
 
+def test_sample_itself_meets_targets(spark):
+    rng = random.Random(10)
+    rows = [(i, prose(rng, 20), "en", "rare" if i % 100 == 0 else "common", 1, 0.5) for i in range(2000)]
+    found = mixing.mixed(spark.createDataFrame(rows, DOCS), {"source": {"rare": 0.5, "common": 0.5}}).collect()
+    tokens = {s: sum(r["copies"] * r["tokens"] for r in found if r["source"] == s) for s in ("rare", "common")}
+    assert tokens["rare"] / sum(tokens.values()) == pytest.approx(0.5, abs=0.04)
+    assert sum(tokens.values()) / sum(r["tokens"] for r in found) == pytest.approx(0.5, abs=0.04)
+
+
 def test_topic_centres_are_means_over_all_documents(spark):
     rng = random.Random(9)
     rows = [(i, prose(rng, 30) if i % 2 else prose(rng, 30).upper(), "rare" if i == 77 else ("en", "de", None)[i % 3], "s", 1, 0.5) for i in range(200)]
