@@ -7,16 +7,26 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .centroids import clustered
 from .line_dedup import without_repeated_lines
 from .mixing import mixed
 from .ngram_join import ngram_components
 from .pieces import PieceModel, encoded_documents
 from .quality import graded_documents
 from .toxicity import scored_toxicity
+from .url_filter import Rule, judged_urls, path_of
 from .voronoi_join import top_inner_products
 from .vp_tree import nearest_by_inner_product
 from .warc import read_archives, write_archives
 
+#: Verdicts that hold whatever the reputation of a host.
+URL_RULES = (
+    Rule("net", "/", "block"),
+    Rule("example.net", "/en/", "allow"),
+    Rule("example.com", "/de/", "block"),
+    Rule("org", "/fr/", "allow"),
+)
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -72,3 +82,25 @@ def document_toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's near-duplicate component: five-word shingles, Jaccard similarity from 0.8."""
     return ngram_components(table(spark, tables_dir, "documents"))
+
+
+def vector_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All 64-component vectors in 40 clusters, after five rounds of moving the centroids."""
+    return clustered(table(spark, tables_dir, "embeddings"), size=64)
+
+
+def page_outcomes(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """Whether a page's text is readable and not toxic, where that is known: page_id, good.
+
+    The last part of a page's path starts with the number of the document it shows; the
+    document's labels are the page's outcome.
+    """
+    number = F.regexp_extract(path_of(F.col("url")), r"/(\d{1,18})[^/]*/?$", 1)
+    shown = pages.select("page_id", F.when(number != "", number).cast("long").alias("doc_id")).where("doc_id IS NOT NULL")
+    return shown.join(ratings(labels), "doc_id").select("page_id", (F.col("grade") == 2).alias("good"))
+
+
+def url_verdicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by URL rules, else by its host's share of good pages."""
+    pages = table(spark, tables_dir, "pages").select("page_id", "url")
+    return judged_urls(pages, page_outcomes(pages, table(spark, tables_dir, "labels")), URL_RULES)
