@@ -30,15 +30,26 @@ def whole_numbers(vector: Column, scale: int = SCALE) -> Column:
     return F.transform(vector.cast("array<double>"), lambda x: F.floor(x * scale).cast("long"))
 
 
+def _total(numbers: Column, start: Column) -> Column:
+    return F.aggregate(numbers, start, lambda total, x: total + x)
+
+
 def nearest_centroid(vector: Column, centroids: Centroids) -> Column:
-    """Struct of the squared distance to the nearest centroid and its number; ties go to the smaller number."""
-    literal = ", ".join(f"array({', '.join(f'{x}L' for x in c)})" for c in centroids)
+    """The nearest centroid's number, with the centroid's part of the squared distance; ties go to the smaller number.
+
+    In |v - c|^2 = |v|^2 + (|c|^2 - 2vc) only the part in brackets differs between centroids.
+    """
+    literal = ", ".join(f"struct(array({', '.join(f'{-2 * x}L' for x in c)}) AS twice, {sum(x * x for x in c)}L AS square)" for c in centroids)
+
+    def beyond_own(centroid: Column, number: Column) -> Column:
+        products = F.zip_with(vector, centroid["twice"], lambda x, c: x * c)
+        return F.struct(_total(products, centroid["square"]).alias("part"), number.alias("cluster"))
+
+    return F.array_min(F.transform(F.expr(f"array({literal})"), beyond_own))
 
-    def distance(centroid: Column, number: Column) -> Column:
-        squares = F.zip_with(vector, centroid, lambda x, c: (x - c) * (x - c))
-        return F.struct(F.aggregate(squares, F.lit(0).cast("long"), lambda total, x: total + x).alias("distance"), number.alias("cluster"))
 
-    return F.array_min(F.transform(F.expr(f"array({literal})"), distance))
+def own_square(vector: Column) -> Column:
+    return _total(F.transform(vector, lambda x: x * x), F.lit(0).cast("long"))
 
 
 def first_centroids(vectors: DataFrame, count: int, seed: int) -> Centroids:
@@ -79,7 +90,7 @@ def clustered(vectors: DataFrame, size: int, clusters: int = CLUSTERS, rounds: i
     centroids = first_centroids(used, clusters, seed) or [[0] * size]
     for _ in range(rounds):
         centroids = moved(used, centroids)
-    assigned = settled(used.select("vec_id", nearest_centroid(F.col("v"), centroids).alias("best")).select("vec_id", "best.cluster", "best.distance"))
+    assigned = settled(used.select("vec_id", own_square(F.col("v")).alias("own"), nearest_centroid(F.col("v"), centroids).alias("best")).select("vec_id", "best.cluster", (F.col("own") + F.col("best.part")).alias("distance")))
     inertia = {row["cluster"]: row["inertia"] for row in assigned.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
     facts = [(number, total, sum(inertia.values()), digest(centroids[number])) for number, total in inertia.items()]
     per_cluster = used.sparkSession.createDataFrame(facts, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
