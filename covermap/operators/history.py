@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from covermap.functions.dates import file_month
 from covermap.operators.extracts import latest_line_per_file, per_file
+from covermap.operators.memberships import membership_periods
 
 
 def file_index(extracts: DataFrame) -> DataFrame:
@@ -83,6 +85,81 @@ def monthly_switch_rate(extracts: DataFrame) -> DataFrame:
     return counts.withColumn("switch_rate", F.col("n_switched") / F.col("n_practices"))
 
 
+def rolling_switch_rate(extracts: DataFrame, days: int = 365) -> DataFrame:
+    """Per file and parent area: practices, supplier changes in the ``days`` up to the file, and their ratio.
+
+    A change counts for the area that the practice's last line in its new file names. Files
+    are dated by the month in their name, and the window spans days, not files, so a missing
+    month neither widens nor shifts it. Files without a month are left out.
+    """
+    lines = latest_line_per_file(extracts, ["supplier_name", "sub_icb_code"])
+    earlier = Window.partitionBy("practice_code").orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
+    changed = F.col("supplier_name") != F.last("supplier_name", ignorenulls=True).over(earlier)
+    per_area = (
+        lines.withColumn("changed", changed)
+        .where(F.col("sub_icb_code").isNotNull())
+        .groupBy("source_file", "sub_icb_code")
+        .agg(F.count(F.lit(1)).alias("n_practices"), F.count_if("changed").alias("changes"))
+        .withColumn("day", F.unix_date(file_month(F.col("source_file"))))
+        .where(F.col("day").isNotNull())
+    )
+    span = Window.partitionBy("sub_icb_code").orderBy("day").rangeBetween(1 - days, 0)
+    return per_area.select(
+        "source_file", "sub_icb_code", "n_practices", F.sum("changes").over(span).alias("n_switches")
+    ).withColumn("switch_rate", F.col("n_switches") / F.col("n_practices"))
+
+
+def suppliers_known_before(extracts: DataFrame) -> DataFrame:
+    """practice_code, supplier_name and the files before which that is the practice's newest known supplier.
+
+    They are the files after ``after``, up to and including ``until`` (null: all later ones).
+    """
+    by_practice = Window.partitionBy("practice_code").orderBy("first_file")
+    return practice_supplier_stints(extracts).select(
+        "practice_code", "supplier_name", F.col("first_file").alias("after"), F.lead("first_file").over(by_practice).alias("until")
+    )
+
+
+def network_at_switch(extracts: DataFrame, partner_rows: DataFrame) -> DataFrame:
+    """Every supplier switch with the practice's network on that day and its colleagues' suppliers.
+
+    The network is that of the membership holding on the first day of the new file's month
+    that started last. ``n_colleagues`` counts the other practices in that network on that
+    day, ``n_already`` those whose newest earlier supplier was the new one. Colleagues are
+    counted once per network and file, not per switch; a practice has one row per file at
+    most, so no join multiplies more than the number of files.
+    """
+    switches = supplier_switches(extracts).withColumn("switch_date", file_month(F.col("to_file")))
+    periods = membership_periods(partner_rows)
+    holds = (F.col("starts") <= F.col("switch_date")) & (F.col("ends").isNull() | (F.col("ends") >= F.col("switch_date")))
+    newest = F.max(F.struct("starts", "sheet_row", "pcn_code")).getField("pcn_code").alias("pcn_code")
+    networks = switches.select("practice_code", "to_file", "switch_date").join(periods, "practice_code").where(holds).groupBy("practice_code", "to_file").agg(newest)
+    placed = switches.join(networks, ["practice_code", "to_file"], "left")
+
+    moments = placed.where(F.col("pcn_code").isNotNull()).select("pcn_code", "to_file", "switch_date").distinct()
+    members = moments.join(periods, "pcn_code").where(holds).select("pcn_code", "to_file", "practice_code").distinct()
+    known = suppliers_known_before(extracts)
+    before = (F.col("to_file") > F.col("after")) & (F.col("until").isNull() | (F.col("to_file") <= F.col("until")))
+    suppliers = members.join(known, "practice_code").where(before)
+    # The practice itself is a member too, but had another supplier before.
+    sizes = members.groupBy("pcn_code", "to_file").agg((F.count(F.lit(1)) - 1).alias("n_colleagues"))
+    already = suppliers.groupBy("pcn_code", "to_file", F.col("supplier_name").alias("to_supplier")).agg(F.count(F.lit(1)).alias("n_already"))
+    return (
+        placed.join(sizes, ["pcn_code", "to_file"], "left")
+        .join(already, ["pcn_code", "to_file", "to_supplier"], "left")
+        .select(
+            "practice_code",
+            "to_file",
+            "from_supplier",
+            "to_supplier",
+            "switch_date",
+            "pcn_code",
+            F.coalesce("n_colleagues", F.lit(0)).alias("n_colleagues"),
+            F.coalesce("n_already", F.lit(0)).alias("n_already"),
+        )
+    )
+
+
 def practice_supplier_stints(extracts: DataFrame) -> DataFrame:
     """Maximal runs of consecutive files (with a supplier) naming one supplier."""
     per_file = suppliers_per_file(extracts)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from covermap.functions.dates import parse_day_first_or_iso
+from covermap.functions.dates import parse_day_first_or_iso, parse_iso
 
 
 class DuplicateActivePracticeError(ValueError):
@@ -179,10 +179,7 @@ def membership_intervals(partner_rows: DataFrame) -> DataFrame:
         "pcn_code",
         "start_date",
         "end_date",
-        F.when(
-            F.col("start_date").rlike(r"^\d{4}-\d{2}-\d{2}$"),
-            F.try_to_date("start_date", "yyyy-MM-dd"),
-        ).alias("valid_from"),
+        parse_iso(F.col("start_date")).alias("valid_from"),
         parse_day_first_or_iso(F.col("end_date")).getField("parsed").alias("valid_to"),
         F.col("end_date").isNull().alias("is_current"),
         "first_sheet_row",
@@ -209,3 +206,42 @@ def end_date_parse_audit(partner_rows: DataFrame, as_of: str) -> DataFrame:
             (F.col("p.parsed") > F.to_date(F.lit(as_of))).alias("is_future"),
         )
     )
+
+
+def membership_periods(partner_rows: DataFrame) -> DataFrame:
+    """Memberships with the days they hold: practice_code, pcn_code, sheet_row, starts, ends (null: open).
+
+    Rows whose dates can't be read or that end before they start are left out. Rows of one
+    practice and network with the same dates are one membership, known by its first sheet row.
+    """
+    ends = parse_day_first_or_iso(F.col("end_date")).getField("parsed")
+    read = partner_rows.select(F.col("partner_org_code").alias("practice_code"), "pcn_code", "sheet_row", "end_date", parse_iso(F.col("start_date")).alias("starts"), ends.alias("ends"))
+    valid = read.where(F.col("starts").isNotNull() & (F.col("end_date").isNull() | (F.col("ends") >= F.col("starts"))))
+    return valid.groupBy("practice_code", "pcn_code", "starts", "ends").agg(F.min("sheet_row").alias("sheet_row"))
+
+
+def overlapping_memberships(partner_rows: DataFrame) -> DataFrame:
+    """Pairs of memberships of one practice that hold on the same day, with their shared days.
+
+    Of two overlapping memberships the later one starts while the earlier one holds. Each
+    membership therefore looks for those that start in a year that it touches, so memberships
+    years apart never meet, however many a practice has. Only years in which any membership
+    starts are looked at; there are never more of them than calendar years.
+    """
+    periods = membership_periods(partner_rows)
+    years = [row["year"] for row in periods.select(F.year("starts").alias("year")).distinct().collect()]
+    touched = F.filter(F.lit(years).cast("array<int>"), lambda y: (y >= F.year("starts")) & (F.col("ends").isNull() | (y <= F.year("ends"))))
+    columns = ("sheet_row", "pcn_code", "starts", "ends")
+    first = periods.select("practice_code", F.struct(*columns).alias("a"), F.explode(touched).alias("year"))
+    second = periods.select("practice_code", F.struct(*columns).alias("b"), F.year("starts").alias("year"))
+    follows = F.struct("a.starts", "a.sheet_row") < F.struct("b.starts", "b.sheet_row")
+    holds = F.col("a.ends").isNull() | (F.col("b.starts") <= F.col("a.ends"))
+    return first.join(second, ["practice_code", "year"]).where(follows & holds).select(
+        "practice_code",
+        F.col("a.sheet_row").alias("sheet_row_a"),
+        F.col("b.sheet_row").alias("sheet_row_b"),
+        F.col("a.pcn_code").alias("pcn_a"),
+        F.col("b.pcn_code").alias("pcn_b"),
+        F.col("b.starts").alias("overlap_from"),
+        F.least("a.ends", "b.ends").alias("overlap_to"),
+    )

@@ -8,6 +8,7 @@ so all bundles share one distributed job while never mixing their rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from covermap.operators import coverage as cov
@@ -129,3 +130,35 @@ def bundle_refresh_status_job(spark: SparkSession, tables_dir: str) -> DataFrame
     """Per downloaded bundle: refresh status, duplicate practice codes found, networks produced."""
     _, status = bundle_refresh(spark, tables.bundle_files(spark, tables_dir))
     return status
+
+
+SHEET_CONTENT = ("pcn_code", "practice_code", "sub_icb_code", "end_date")
+
+
+def sheet_changes(sheet: DataFrame, bundles: DataFrame) -> DataFrame:
+    """Sheet rows that occur more or less often than in the previous bundle naming their network.
+
+    Rows are counted as a multiset, wherever they stand in the sheet and with nulls equal.
+    Each count goes to its own bundle as ``n_after`` and to the network's next bundle as
+    ``n_before``; one grouping sets the two side by side, so nothing is joined on the content.
+    A network's first bundle has nothing to differ from.
+    """
+    counts = sheet.where(F.col("pcn_code").isNotNull()).groupBy("bundle_id", *SHEET_CONTENT).agg(F.count(F.lit(1)).alias("n"))
+    by_network = Window.partitionBy("pcn_code").orderBy("fetched_at", "bundle_id")
+    order = counts.select("pcn_code", "bundle_id").distinct().join(bundles.select("bundle_id", "fetched_at"), "bundle_id")
+    order = order.select("pcn_code", "bundle_id", F.lag("bundle_id").over(by_network).alias("previous"), F.lead("bundle_id").over(by_network).alias("next"))
+    placed = counts.join(order, ["pcn_code", "bundle_id"])
+    none = F.lit(0).cast("bigint")
+    after = placed.select(*SHEET_CONTENT, "bundle_id", F.col("previous").alias("previous_bundle_id"), none.alias("n_before"), F.col("n").alias("n_after"))
+    before = placed.select(*SHEET_CONTENT, F.col("next").alias("bundle_id"), F.col("bundle_id").alias("previous_bundle_id"), F.col("n").alias("n_before"), none.alias("n_after"))
+    both = after.unionByName(before).where(F.col("bundle_id").isNotNull() & F.col("previous_bundle_id").isNotNull())
+    compared = both.groupBy("bundle_id", "previous_bundle_id", *SHEET_CONTENT).agg(F.sum("n_before").alias("n_before"), F.sum("n_after").alias("n_after"))
+    return compared.where(F.col("n_before") != F.col("n_after"))
+
+
+def sheet_reload_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Membership rows that each weekly reload of the sheet added, removed or repeated."""
+    bundles = tables.weekly_bundles(spark, tables_dir)
+    checkpoint_dir(spark)
+    sheet = xlsx.partner_sheet_rows(archives.bundle_members(bundles)).select("bundle_id", *SHEET_CONTENT).checkpoint()
+    return sheet_changes(sheet, bundles)

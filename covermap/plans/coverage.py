@@ -242,6 +242,11 @@ def extract_vs_sheet_network_mismatch_job(spark: SparkSession, tables_dir: str)
     return cov.extract_vs_sheet_network_mismatch(*_inputs(spark, tables_dir))
 
 
+def overlapping_memberships_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of memberships that place one practice in the sheet twice on the same day."""
+    return mem.overlapping_memberships(tables.partner_rows(spark, tables_dir))
+
+
 def membership_moves_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Practices that left one network and are active in another."""
     return mem.membership_moves(tables.partner_rows(spark, tables_dir))

@@ -78,6 +78,16 @@ def monthly_switch_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hist.monthly_switch_rate(_lines(spark, tables_dir))
 
 
+def rolling_switch_rate_job(spark: SparkSession, tables_dir: str, days: int = 365) -> DataFrame:
+    """Yearly supplier switch rate per parent area, as of each monthly file."""
+    return hist.rolling_switch_rate(_lines(spark, tables_dir), days)
+
+
+def network_at_switch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every supplier switch with the practice's network then, and how many colleagues already used the new supplier."""
+    return hist.network_at_switch(_lines(spark, tables_dir), tables.partner_rows(spark, tables_dir))
+
+
 def practice_supplier_stints_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unbroken runs of one supplier per practice across the files."""
     return hist.practice_supplier_stints(_lines(spark, tables_dir))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from covermap.operators import extracts as ext
 from covermap.operators import graph
 from covermap.operators import memberships as mem
+from covermap.operators import sketches
 from covermap.session import scratch_path
 from covermap.sources import sinks
 from covermap.sources import tables
@@ -118,3 +119,10 @@ def membership_history_job(
 def network_merge_components_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Networks linked through practices that moved between them, by connected component."""
     return graph.network_components(tables.partner_rows(spark, tables_dir))
+
+
+def distinct_practices_between_job(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Different practices in every range of monthly files, from one stored sketch per file."""
+    table_path = table_path or scratch_path(spark, f"practice-sketches-{uuid.uuid4().hex}")
+    sketches.store_sketches(tables.supplier_extracts(spark, tables_dir), table_path)
+    return sketches.distinct_practices_between(sketches.stored_sketches(spark, table_path))

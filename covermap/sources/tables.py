@@ -15,6 +15,7 @@ PCN_FEATURES = "pcn_features"
 CRAWLED_PAGES = "crawled_pages"
 CRAWL_ENTRIES = "crawl_entries"
 BUNDLE_FILES = "bundle_files"
+WEEKLY_BUNDLES = "weekly_bundles"
 
 # Columns of the monthly practice-to-supplier extract lines.
 EXTRACT_COLUMNS = [
@@ -70,3 +71,7 @@ def crawl_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bundle_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, BUNDLE_FILES)
+
+
+def weekly_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, WEEKLY_BUNDLES)
