@@ -53,7 +53,7 @@ def latest_supplier_per_practice_job(
         tables.supplier_extracts(spark, tables_dir), ["supplier_name", "pcn_code", "sub_icb_code"]
     ).select("practice_code", "source_file", "line_no", "supplier_name", "pcn_code", "sub_icb_code")
     if output_path:
-        sinks.write_keyed(latest, output_path, ["practice_code"])
+        latest.write.mode("overwrite").parquet(output_path)
     return latest
 
 

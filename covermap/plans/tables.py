@@ -1,8 +1,7 @@
 """Maintained tables: the latest line per practice kept by upserts, and membership history.
 
-Both are parquet tables laid out in key-hash buckets (``sources.sinks``);
-a merge rewrites only the buckets its batch touches, and re-merging a batch
-leaves the table as it was.
+Both are parquet tables that ``sources.sinks`` merges batches into; merging a
+batch again leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -46,7 +45,7 @@ def keep_latest_line(rows: DataFrame) -> DataFrame:
 def merge_latest_lines(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
     """Upsert a batch of extract lines into the latest-line table at ``table_path``."""
     lines = batch.filter(F.col("practice_code").isNotNull()).select(*LATEST_COLUMNS)
-    sinks.upsert_keyed(spark, lines, table_path, ["practice_code"], keep_latest_line, buckets=16)
+    sinks.upsert_keyed(spark, lines, table_path, keep_latest_line)
 
 
 def latest_supplier_upsert_job(
@@ -75,6 +74,8 @@ def latest_supplier_upsert_job(
             begin = F.lit(start).cast("timestamp_ntz")
             batch = lines.filter((F.col("ingested_at") >= begin) & (F.col("ingested_at") < begin + F.expr(f"INTERVAL {length}")))
         merge_latest_lines(spark, batch, table_path)
+    if not periods:
+        merge_latest_lines(spark, lines, table_path)
     return sinks.read_keyed(spark, table_path).select(*LATEST_COLUMNS)
 
 
@@ -104,7 +105,7 @@ def merge_history(old_and_new: DataFrame) -> DataFrame:
 def merge_membership_sheet(spark: SparkSession, partner_rows: DataFrame, table_path: str) -> None:
     """Merge one load of the partner sheet into the history table at ``table_path``."""
     incoming = mem.membership_intervals(partner_rows).withColumn("_incoming", F.lit(True))
-    sinks.upsert_keyed(spark, incoming, table_path, HISTORY_KEY, merge_history)
+    sinks.upsert_keyed(spark, incoming, table_path, merge_history)
 
 
 def membership_history_job(

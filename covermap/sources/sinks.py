@@ -3,26 +3,23 @@
 * ``write_csv``        headed CSV, quoting as spreadsheet tools expect.
 * ``write_lines``      pre-formatted text lines as one ordered file.
 * ``write_partitioned`` parquet partitioned by a column, hot values spread.
-* ``write_keyed``      a parquet table bucketed by key hash, replaced whole.
-* ``upsert_keyed``     merge a batch into such a table, rewriting only the
-                       buckets the batch touches.
+* ``upsert_keyed``     merge a batch into a maintained table.
 * ``read_keyed``       the current rows of such a table.
 
-A keyed table holds versions. Each merge writes its buckets into a new version
-folder, which counts once the write has completed; of each bucket the newest
-complete version is current. A merge that stops halfway thus changes nothing.
+A maintained table has two copies. A merge reads the newer one and overwrites the other, which
+becomes the newer one once its write has completed. A merge that stops halfway thus changes
+nothing, and old rows never pile up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Callable
 
-BUCKET_COL = "_bucket"
-VERSION_COL = "_version"
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# Per table the bucket folders that this process has written and not yet replaced: bucket -> version.
-_written: dict[str, dict[int, int]] = {}
+COPIES = ("copy_a", "copy_b")
+MERGES = "_merges"
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -74,94 +71,37 @@ def write_partitioned(
     )
 
 
-def key_bucket(keys: list[str], buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def _folder(spark, path: str):
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
-
-
-def _numbers(spark, path: str, column: str) -> list[int]:
-    """Values of ``column`` that have a partition folder directly under ``path``."""
-    fs, folder = _folder(spark, path)
-    names = [entry.getPath().getName() for entry in fs.listStatus(folder)] if fs.exists(folder) else []
-    return [int(name.partition("=")[2]) for name in names if name.startswith(f"{column}=")]
-
-
-def _complete_versions(spark, path: str) -> list[str]:
-    """Folders of the versions whose write has completed; the first version completes with the table itself."""
-    folders = {n: f"{path}/{VERSION_COL}={n}" for n in _numbers(spark, path, VERSION_COL)}
-    return [folder for n, folder in folders.items() if table_exists(spark, folder if n else path)]
-
-
-def _current(spark, path: str) -> DataFrame:
-    stored = spark.read.option("basePath", path).parquet(*_complete_versions(spark, path))
-    newest = stored.groupBy(BUCKET_COL).agg(F.max(VERSION_COL).alias(VERSION_COL))
-    # One row per bucket, so the broadcast side never grows with the data.
-    return stored.join(F.broadcast(newest), [BUCKET_COL, VERSION_COL], "left_semi").drop(VERSION_COL)
-
-
-def _replace_own(spark, path: str, version: int) -> None:
-    """Note the buckets of a completed version, and remove those it replaces if this process wrote them."""
-    own = _written.setdefault(path, {})
-    for bucket in _numbers(spark, f"{path}/{VERSION_COL}={version}", BUCKET_COL):
-        if bucket in own:
-            fs, folder = _folder(spark, f"{path}/{VERSION_COL}={own[bucket]}/{BUCKET_COL}={bucket}")
-            fs.delete(folder, True)
-        own[bucket] = version
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has completed; a half-written folder is no table."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
 
 
-def write_keyed(df: DataFrame, path: str, keys: list[str], buckets: int = 64) -> None:
-    """Replace the table at ``path`` with ``df``, laid out in key-hash buckets."""
-    _written.pop(path, None)
-    (
-        df.withColumn(VERSION_COL, F.lit(0))
-        .withColumn(BUCKET_COL, key_bucket(keys, buckets))
-        .repartition(BUCKET_COL)
-        .write.mode("overwrite")
-        .partitionBy(VERSION_COL, BUCKET_COL)
-        .parquet(path)
-    )
-    _replace_own(df.sparkSession, path, 0)
+def _newest_copy(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    """The number of merges so far and the copy that holds their result."""
+    found = [(0, None)]
+    for copy in COPIES:
+        if table_exists(spark, f"{path}/{copy}"):
+            first = spark.read.parquet(f"{path}/{copy}").select(MERGES).first()
+            found.append((first[MERGES] if first else 0, copy))
+    return max(found, key=lambda f: (f[0], f[1] or ""))
 
 
-def read_keyed(spark, path: str) -> DataFrame:
-    """The current rows of the keyed table at ``path``. A later merge may remove the files behind them."""
-    return _current(spark, path).drop(BUCKET_COL)
+def upsert_keyed(spark: SparkSession, batch: DataFrame, path: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge ``batch`` into the maintained table at ``path``.
 
-
-def table_exists(spark, path: str) -> bool:
-    """Whether a write to ``path`` has completed; a half-written folder is no table."""
-    fs, folder = _folder(spark, path)
-    return fs.exists(folder.suffix("/_SUCCESS"))
+    ``merge(old_and_new)`` receives the stored rows and the batch (same columns) and returns
+    the rows to store. Merging a batch again leaves the table as it was if ``merge`` is
+    idempotent, for example when it keeps the greatest version of a key. A table takes one
+    writer at a time.
+    """
+    merges, newest = _newest_copy(spark, path)
+    if newest:
+        batch = read_keyed(spark, path).unionByName(batch)
+    other = COPIES[0] if newest != COPIES[0] else COPIES[1]
+    merge(batch).withColumn(MERGES, F.lit(merges + 1)).write.mode("overwrite").parquet(f"{path}/{other}")
 
 
-def upsert_keyed(
-    spark,
-    batch: DataFrame,
-    path: str,
-    keys: list[str],
-    merge,
-    buckets: int = 64,
-) -> None:
-    """Merge ``batch`` into the keyed table at ``path``.
-
-    ``merge(old_and_new)`` receives the stored rows of the touched buckets
-    unioned with the batch (same columns) and returns one row per key. Only
-    those buckets are written, as a new version of the table. Re-merging the
-    same batch gives the same table when ``merge`` is idempotent (e.g. keep
-    the greatest version). A table takes one writer at a time. Versions that
-    an earlier process left behind are ignored, not removed.
-    """
-    if not _complete_versions(spark, path):
-        write_keyed(merge(batch), path, keys, buckets)
-        return
-    tagged = batch.withColumn(BUCKET_COL, key_bucket(keys, buckets))
-    touched = tagged.select(BUCKET_COL).distinct()
-    old = _current(spark, path).join(touched, BUCKET_COL, "left_semi")
-    merged = merge(old.unionByName(tagged).drop(BUCKET_COL)).withColumn(BUCKET_COL, key_bucket(keys, buckets))
-    version = max(_numbers(spark, path, VERSION_COL)) + 1
-    merged.repartition(BUCKET_COL).write.partitionBy(BUCKET_COL).parquet(f"{path}/{VERSION_COL}={version}")
-    _replace_own(spark, path, version)
+def read_keyed(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a maintained table; they can be read until the second merge from now."""
+    return spark.read.parquet(f"{path}/{_newest_copy(spark, path)[1]}").drop(MERGES)

@@ -75,10 +75,6 @@ def keep_later(rows: DataFrame) -> DataFrame:
     )
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    return sinks.table_exists(spark, path)
-
-
 def ingest_lines(
     spark: SparkSession, lines: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -96,11 +92,13 @@ def ingest_lines(
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             clean = with_parsed_extract_date(batch).select(*INGEST_COLUMNS).dropDuplicates(LINE_KEY)
-            if _table_exists(spark, table_path):
+            # Files of a first write that stopped halfway are no table yet; this write replaces them.
+            started = sinks.table_exists(spark, table_path)
+            if started:
                 files = [r.source_file for r in clean.select("source_file").distinct().collect()]
                 stored = spark.read.parquet(table_path).filter(F.col("source_file").isin(files))
                 clean = clean.join(stored.select(*LINE_KEY), LINE_KEY, "left_anti")
-            clean.write.mode("append").partitionBy("source_file").parquet(table_path)
+            clean.write.mode("append" if started else "overwrite").partitionBy("source_file").parquet(table_path)
         finally:
             batch.unpersist()
 
@@ -109,6 +107,12 @@ def ingest_lines(
     return writer.start()
 
 
+def clean_lines(spark: SparkSession, table_path: str) -> DataFrame:
+    """The table that ``ingest_lines`` fills; empty as long as no line has come."""
+    parsed = with_parsed_extract_date(spark.createDataFrame([], EXTRACT_SCHEMA))
+    return spark.read.schema(parsed.select(*INGEST_COLUMNS).schema).parquet(table_path)
+
+
 def latest_supplier(
     spark: SparkSession, lines: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -122,7 +126,7 @@ def latest_supplier(
     latest = keep_later(lines.filter(F.col("practice_code").isNotNull()))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert_keyed(spark, batch, table_path, ["practice_code"], keep_later)
+        sinks.upsert_keyed(spark, batch, table_path, keep_later)
 
     writer = (
         latest.writeStream.outputMode("update")
@@ -155,7 +159,7 @@ def coverage_counts(
     latest = keep_later(lines.filter(F.col("practice_code").isNotNull()))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert_keyed(spark, batch, latest_path, ["practice_code"], keep_later)
+        sinks.upsert_keyed(spark, batch, latest_path, keep_later)
         current = sinks.read_keyed(spark, latest_path)
         table = cov.coverage_table(partner_rows, current)
         table.write.mode("overwrite").parquet(table_path)

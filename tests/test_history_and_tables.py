@@ -12,6 +12,7 @@ from covermap.functions.dates import parse_day_first_or_iso, parse_extract_date
 from covermap.operators import extracts as ext
 from covermap.operators import graph
 from covermap.operators import history as hist
+from covermap.plans import streams
 from covermap.plans import tables as tbl
 from covermap.sources import sinks
 from covermap.sources.tables import EXTRACT_COLUMNS, EXTRACT_SCHEMA
@@ -320,10 +321,40 @@ def test_half_written_merge_changes_nothing(spark, scratch):
     tbl.merge_latest_lines(spark, later, path)
     merged = sorted(sinks.read_keyed(spark, path).collect())
     assert len(merged) == 40 and len(set(merged) - set(before)) == 1
-    # A merge that stopped before its end: bucket files without the mark of a completed write.
-    half = os.path.join(path, "_version=2")
-    spark.createDataFrame(merged[:3]).withColumn("_bucket", F.lit(0)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("_bucket").parquet(half)
+    # A merge that stopped before its end: files without the mark of a completed write.
+    half = os.path.join(path, "copy_a")
+    assert sinks._newest_copy(spark, path) == (2, "copy_b")
+    spark.createDataFrame(merged[:3]).withColumn("_merges", F.lit(3)).write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(half)
     assert not os.path.exists(os.path.join(half, "_SUCCESS"))
     assert sorted(sinks.read_keyed(spark, path).collect()) == merged
     tbl.merge_latest_lines(spark, later, path)
     assert sorted(sinks.read_keyed(spark, path).collect()) == merged
+
+
+def test_a_first_write_that_stopped_halfway_is_replaced(spark, scratch):
+    """The files of the first batch are there, but the write never completed and the restart sends the batch again."""
+    landing, table = os.path.join(scratch, "landing"), os.path.join(scratch, "clean")
+    rows = [("m1.csv", n, f"P{n}", "TPP", 0) for n in range(5)]
+    write_landing(spark, landing, "day1", rows)
+    half = ext.with_parsed_extract_date(spark.createDataFrame(line(rows), EXTRACT_SCHEMA)).select(*stream.INGEST_COLUMNS)
+    half.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("source_file").parquet(table)
+    stream.ingest_lines(spark, stream.read_extract_stream(spark, landing + "/*"), table, os.path.join(scratch, "ckpt")).awaitTermination()
+    assert sorted(r.line_no for r in stream.clean_lines(spark, table).collect()) == [0, 1, 2, 3, 4]
+
+
+def test_maintained_tables_and_streams_of_empty_inputs(spark, scratch, sf0001):
+    for name in ("supplier_extracts", "partner_rows"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    jobs = [tbl.membership_history_job, tbl.latest_supplier_upsert_job, streams.restartable_extract_ingest_job,
+            streams.streaming_latest_supplier_job, streams.streaming_coverage_counts_job, tbl.distinct_practices_between_job]
+    for job in jobs:
+        found, full = job(spark, scratch), job(spark, sf0001)
+        assert found.collect() == [] and found.dtypes == full.dtypes, job.__name__
+
+
+def test_maintained_tables_keep_two_copies(spark, scratch):
+    path = os.path.join(scratch, "copies")
+    for month in range(1, 5):
+        tbl.merge_latest_lines(spark, spark.createDataFrame(line([(f"m{month}.csv", 1, "A", "TPP", 0)]), EXTRACT_SCHEMA), path)
+    assert sorted(os.listdir(path)) == ["copy_a", "copy_b"]
+    assert [r.source_file for r in sinks.read_keyed(spark, path).collect()] == ["m4.csv"]
