@@ -102,6 +102,11 @@ def upsert_keyed(spark: SparkSession, batch: DataFrame, path: str, merge: Callab
     merge(batch).withColumn(MERGES, F.lit(merges + 1)).write.mode("overwrite").parquet(f"{path}/{other}")
 
 
+def has_been_merged(spark: SparkSession, path: str) -> bool:
+    """Whether a maintained table has been started at ``path``."""
+    return _newest_copy(spark, path)[1] is not None
+
+
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a maintained table; they can be read until the second merge from now."""
     return spark.read.parquet(f"{path}/{_newest_copy(spark, path)[1]}").drop(MERGES)
