@@ -16,13 +16,13 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from covermap.plans import bundles, coverage, extracts, geo, links, streams, tables
+from covermap.plans import bundles, coverage, extracts, geo, links, published, streams, tables
 
 
 def jobs() -> dict:
     """Every ``*_job`` function of the plans modules, by job name."""
     found = {}
-    for module in (coverage, extracts, geo, links, bundles, tables, streams):
+    for module in (coverage, extracts, geo, links, bundles, published, tables, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.endswith("_job") and fn.__module__ == module.__name__:
                 found[name[: -len("_job")]] = fn

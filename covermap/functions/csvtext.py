@@ -18,10 +18,6 @@ def csv_field(value: Column) -> Column:
     return F.when(text.isNull(), F.lit("")).when(text.rlike(NEEDS_QUOTES), quoted).otherwise(text)
 
 
-def csv_line(fields: list[Column]) -> Column:
-    return F.concat_ws(",", *[csv_field(f) for f in fields])
-
-
 def python_csv_field(value) -> str:
     """The same rule for a driver-side header field."""
     if value is None:

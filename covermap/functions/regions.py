@@ -112,3 +112,20 @@ def shared_area(regions: list[Region], frame: Box) -> float:
             inside &= within
         total += float((np.diff(at, axis=1) * inside[:, :-1]).sum(axis=1) @ np.diff(ends))
     return total
+
+
+def covered_cells(region: Region, size: float, frame: Box) -> np.ndarray:
+    """Columns and rows, counted from the frame's corner, of the square cells whose centre lies in the region."""
+    box = region.box().shared(frame)
+    first, last = (np.floor((np.array(side) - (frame.left, frame.low)) / size).astype(int) for side in ((box.left, box.low), (box.right, box.high)))
+    columns = np.arange(max(first[0], 0), min(last[0], int((frame.right - frame.left) / size) - 1) + 1)
+    found = [np.empty((0, 2), dtype=int)]
+    for row in range(max(first[1], 0), min(last[1], int((frame.high - frame.low) / size) - 1) + 1):
+        middle = frame.low + (row + 0.5) * size
+        met = region.at((region.y0 <= middle) != (region.y1 <= middle))
+        crossed = met.x0 + (middle - met.y0) / (met.y1 - met.y0) * (met.x1 - met.x0)
+        inside = np.zeros(len(columns), dtype=bool)
+        for part in np.unique(met.part):
+            inside |= np.searchsorted(np.sort(crossed[met.part == part]), frame.left + (columns + 0.5) * size) % 2 == 1
+        found.append(np.stack([columns[inside], np.full(inside.sum(), row)], axis=1))
+    return np.concatenate(found)

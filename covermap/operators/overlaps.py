@@ -29,14 +29,25 @@ BOX = ("left", "low", "right", "high")
 OUTLINE = "parts array<int>, rings array<int>, xs array<double>, ys array<double>"
 
 
-def outlines(features: DataFrame) -> DataFrame:
-    """feature_id, code, projected outline, bounding box within the frame and area of each shape in the frame."""
-    polygons = parsed_features(features).where(F.col("geometry_type").isin("Polygon", "MultiPolygon") & F.col("c4").isNotNull())
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` over a fixed number of tasks, as small shapes take long to measure and adaptive plans go by size only."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
+def projected_outlines(features: DataFrame, types: tuple[str, ...]) -> DataFrame:
+    """feature_id, code, geometry_type and the projected positions of the readable geometries of some types."""
+    read = parsed_features(spread(features, "feature_id"), partitioned=True).where(F.col("geometry_type").isin(*types) & F.col("c4").isNotNull())
     points = F.array_sort(F.collect_list(F.struct("part", "ring", "vertex", "easting", "northing")))
-    shapes = projected_positions(polygons, ["code"]).groupBy("feature_id", "code").agg(points.alias("p"))
-    flat = shapes.select("feature_id", "code", F.col("p.part").alias("parts"), F.col("p.ring").alias("rings"), F.col("p.easting").alias("xs"), F.col("p.northing").alias("ys"))
+    keys = ("feature_id", "code", "geometry_type")
+    shapes = projected_positions(read, ["code", "geometry_type"]).groupBy(*keys).agg(points.alias("p"))
+    flat = shapes.select(*keys, F.col("p.part").alias("parts"), F.col("p.ring").alias("rings"), F.col("p.easting").alias("xs"), F.col("p.northing").alias("ys"))
     # NaN counts as the greatest number.
-    placed = flat.where(~F.isnan(F.array_max("xs")) & ~F.isnan(F.array_max("ys")))
+    return flat.where(~F.isnan(F.array_max("xs")) & ~F.isnan(F.array_max("ys")))
+
+
+def outlines(features: DataFrame) -> DataFrame:
+    """feature_id, code, projected outline, bounding box within the frame and area of each shape in the frame."""
+    placed = projected_outlines(features, ("Polygon", "MultiPolygon")).drop("geometry_type")
 
     def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for shapes in batches:
@@ -87,7 +98,7 @@ def overlapping_shapes(features: DataFrame, least_shared: float = LEAST_SHARED)
     names = ("code", "parts", "rings", "xs", "ys", "area")
     pairs = close_pairs(shapes)
     for side in ("a", "b"):
-        pairs = pairs.join(shapes.select(F.col("feature_id").alias(f"feature_{side}"), *[F.col(name).alias(f"{name}_{side}") for name in names]), f"feature_{side}")
+        pairs = spread(pairs, f"feature_{side}").join(shapes.select(F.col("feature_id").alias(f"feature_{side}"), *[F.col(name).alias(f"{name}_{side}") for name in names]), f"feature_{side}")
 
     def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for met in batches:

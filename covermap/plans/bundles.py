@@ -70,7 +70,8 @@ def bundle_refresh(
     coverage rows and gets status 'failed'; the others complete. With
     ``output_dir`` each bundle's coverage CSV goes to
     ``output_dir/coverage/bundle_id=<id>``, its map layer to
-    ``output_dir/map_layer`` and the statuses to ``output_dir/status``.
+    ``output_dir/map_layer`` and the statuses to ``output_dir/status``, all
+    by bundle: a refresh replaces the output of its own bundles only.
     """
     checkpoint_dir(spark)
     # Unzipping is the costly decode; keep the members once in the shared
@@ -114,7 +115,7 @@ def bundle_refresh(
             coverage, features, keys=("bundle_id", "member_path", "feature_pos"), scope=SCOPE
         )
         layer.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bundle_id").parquet(f"{out}/map_layer")
-        status.write.mode("overwrite").parquet(f"{out}/status")
+        status.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bundle_id").parquet(f"{out}/status")
     return coverage, status
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from covermap.functions.colour import colour_bin, colour_columns
 from covermap.functions.csvtext import csv_field, python_csv_field
+from covermap.operators import as_of
 from covermap.operators import coverage as cov
 from covermap.operators import extracts as ext
 from covermap.operators import memberships as mem
@@ -77,8 +78,9 @@ def pcn_supplier_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pcn_supplier_pivot_job(
     spark: SparkSession, tables_dir: str, categories: tuple[str, ...] = PIVOT_CATEGORIES
 ) -> DataFrame:
-    """Zero-filled practice counts per network for the given supplier values."""
+    """Zero-filled practice counts per network for the given supplier values; fails like the counts themselves."""
     rows, lines = _inputs(spark, tables_dir)
+    mem.assert_unique_active(rows)
     return cov.pcn_supplier_pivot(rows, lines, list(categories)).select("pcn_code", *categories)
 
 
@@ -119,6 +121,13 @@ def coverage_as_of_file_job(
     return table
 
 
+def coverage_restatements_job(spark: SparkSession, tables_dir: str, days: int = 14) -> DataFrame:
+    """Monthly network figures that lines arriving after publication have changed."""
+    rows, lines = _inputs(spark, tables_dir)
+    mem.assert_unique_active(rows)
+    return as_of.coverage_restatements(rows, lines, days)
+
+
 def checked_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The coverage table of the tables in ``tables_dir``, after refusing repeated active practices."""
     rows, lines = _inputs(spark, tables_dir)

@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 
 from covermap.operators.features import coords4
 
-FEATURE_STRUCT = (
-    "struct<properties: map<string,string>, "
-    "geometry: struct<type: string, coordinates: string>>"
-)
-COLLECTION_SCHEMA = f"struct<type: string, features: array<{FEATURE_STRUCT}>>"
+GEOMETRY = "geometry: struct<type: string, coordinates: string>"
+COLLECTION_SCHEMA = f"struct<type: string, features: array<struct<properties: map<string,string>, {GEOMETRY}>>>"
 
 
-def read_feature_collection(spark: SparkSession, path: str) -> DataFrame:
-    """feature_pos, properties, geometry from a GeoJSON file on storage (one document per file)."""
-    doc = spark.read.schema(COLLECTION_SCHEMA).option("multiLine", True).json(path)
+def read_feature_collection(spark: SparkSession, path: str, properties: str | None = None) -> DataFrame:
+    """feature_pos, properties, geometry from a GeoJSON file on storage (one document per file).
+
+    Properties are a map of texts, or a struct of the named fields.
+    """
+    held = f"struct<{properties}>" if properties else "map<string,string>"
+    schema = f"type string, features array<struct<properties: {held}, {GEOMETRY}>>"
+    doc = spark.read.schema(schema).option("multiLine", True).json(path)
     return doc.filter(F.col("type") == "FeatureCollection").select(
         F.posexplode("features").alias("feature_pos", "f")
     ).select("feature_pos", "f.properties", "f.geometry")
