@@ -38,6 +38,10 @@ WORDS = 5
 PERCENT = 80
 #: N-grams in the frequency summary, at most: the most frequent ones; it is broadcast (16 bytes each).
 FREQUENT = 1 << 18
+#: Documents on a list from which on their sets are compared roughly before they form pairs.
+CROWDED = 4
+#: Words of 64 bits in the summary of a set that such a list carries.
+MASK_WORDS = 16
 #: N-grams counted together before the summary's rows are given out.
 COUNTED_TOGETHER = 1 << 22
 
@@ -102,9 +106,14 @@ def _halved_to(bitmap: np.ndarray, size: int) -> np.ndarray:
     return bitmap
 
 
+def _mask(ngrams: np.ndarray) -> np.ndarray:
+    """Which remainders the n-grams leave modulo 64 * MASK_WORDS, whatever their number."""
+    return np.packbits(np.bincount(ngrams & np.uint64(64 * MASK_WORDS - 1), minlength=64 * MASK_WORDS) > 0).view(np.int64)
+
+
 def _short_lists(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """doc_id, n (set size), class_a and class_b (128 bits naming the set), typical (the part of its n-grams that are frequent ones,
-    of 255), bitmap (of the set) and short: the n-grams of the short lists."""
+    of 255), bitmap (of the set), mask (a shorter one) and short: the n-grams of the short lists."""
     frequent = texts.sparkSession.sparkContext.broadcast(frequent_ngrams(texts, words))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +122,7 @@ def _short_lists(texts: DataFrame, words: int, percent: int) -> DataFrame:
             n = np.zeros(batch.num_rows, dtype=np.int64)
             names = np.zeros((2, batch.num_rows), dtype=np.uint64)
             typical = np.zeros(batch.num_rows, dtype=np.int64)
-            short, bitmaps = [], []
+            short, bitmaps, masks = [], [], []
             for row, ngrams in _sets(batch, words):
                 n[row] = len(ngrams)
                 names[0, row], names[1, row] = ngrams.sum(), mix(ngrams).sum()
@@ -125,11 +134,12 @@ def _short_lists(texts: DataFrame, words: int, percent: int) -> DataFrame:
                     typical[row] = 255 * np.count_nonzero(rank) // len(rank)
                 short.append(ngrams[:keep].view(np.int64))
                 bitmaps.append(_bitmap(ngrams))
+                masks.append(_mask(ngrams))
             ends = np.concatenate([[0], np.cumsum([len(x) for x in short])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(short) if short else np.zeros(0, dtype=np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n), pa.array(names[0].view(np.int64)), pa.array(names[1].view(np.int64)), pa.array(typical), pa.array(bitmaps, pa.binary()), lists], ["doc_id", "n", "class_a", "class_b", "typical", "bitmap", "short"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n), pa.array(names[0].view(np.int64)), pa.array(names[1].view(np.int64)), pa.array(typical), pa.array(bitmaps, pa.binary()), pa.array(masks, pa.list_(pa.int64())), lists], ["doc_id", "n", "class_a", "class_b", "typical", "bitmap", "mask", "short"])
 
-    return texts.mapInArrow(summarise, "doc_id long, n long, class_a long, class_b long, typical long, bitmap binary, short array<long>")
+    return texts.mapInArrow(summarise, "doc_id long, n long, class_a long, class_b long, typical long, bitmap binary, mask array<long>, short array<long>")
 
 
 def _ids_in(pairs: DataFrame) -> DataFrame:
@@ -235,11 +245,11 @@ def ngram_components(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
         .select("doc_id", "ngram", n.alias("n"), place.alias("place"), F.col("leader.doc_id").alias("leader"), F.col("leader.n").alias("leader_n"))
     )
     reached = components(_overlapping(_best_leaders(lists, percent), sets, texts, words, percent))
-    found = _overlapping(_remaining_pairs(_still_open(lists, reached), percent), sets, texts, words, percent)
+    found = _overlapping(_remaining_pairs(_with_masks(_still_open(lists, reached), firsts), percent), sets, texts, words, percent)
     reached = components(reached.select(F.col("component").alias("a"), F.col("doc_id").alias("b")).union(found))
 
     by_class = classes.join(reached.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select("class_a", "class_b", F.coalesce("component", "first_id").alias("component"))
-    return sets.drop("short", "typical", "bitmap").join(by_class, ["class_a", "class_b"], "left").select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.when(F.col("doc_id").isNotNull(), F.col("component"))).otherwise(F.col("doc_id")).alias("component_id"))
+    return sets.drop("short", "typical", "bitmap", "mask").join(by_class, ["class_a", "class_b"], "left").select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.when(F.col("doc_id").isNotNull(), F.col("component"))).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def _least_meetings(na: Column, nb: Column, percent: int) -> Column:
@@ -279,19 +289,38 @@ def _still_open(lists: DataFrame, reached: DataFrame) -> DataFrame:
     )
 
 
+def _with_masks(open_lists: DataFrame, sets: DataFrame) -> DataFrame:
+    """``open_lists`` with the masks of the documents on crowded lists, null on all others."""
+    counted = settled(open_lists.withColumn("on_list", F.count("*").over(Window.partitionBy("ngram"))))
+    crowded = counted.where(F.col("on_list") >= CROWDED).join(sets.select("doc_id", "mask"), "doc_id")
+    return counted.where(F.col("on_list") < CROWDED).withColumn("mask", F.lit(None).cast("array<long>")).unionByName(crowded).drop("on_list")
+
+
+def _masks_allow(percent: int) -> Column:
+    """Whether two sets may be similar enough by their masks: a bit in one only is an n-gram that the other lacks."""
+
+    def only_in(one: str, other: str) -> Column:
+        bits = [F.bit_count(F.get(one, F.lit(k)).bitwiseAND(F.bitwise_not(F.get(other, F.lit(k))))) for k in range(MASK_WORDS)]
+        return sum(bits[1:], bits[0])
+
+    shared = F.least(F.col("na") - only_in("mask_a", "mask_b"), F.col("nb") - only_in("mask_b", "mask_a"))
+    return F.coalesce(100 * shared >= percent * (F.col("na") + F.col("nb") - shared), F.lit(True))
+
+
 def _remaining_pairs(open_lists: DataFrame, percent: int) -> DataFrame:
     """All pairs of different components that may still be linked.
 
     Linked sets meet on at least m short lists. The first of these lists, in the common order,
     has m - 1 others after it in both sets, so it is not among the last m - 1 of either: only
     meetings on such lists count. An edited copy begins with its own rare n-grams, which
-    nobody shares, and so meets few others here.
+    nobody shares, and so meets few others here. On crowded lists, where a family of looser
+    copies would pair up in full, masks rule out most pairs before they are formed.
     """
 
     def side(k: str) -> DataFrame:
         short = F.col("n") - F.ceil(F.col("n") * percent / 100 - 1e-9) + 1
-        return open_lists.select("ngram", F.col("doc_id").alias(k), F.col("n").alias(f"n{k}"), F.col("component").alias(f"c{k}"), (short - F.col("place")).alias(f"after_{k}"))
+        return open_lists.select("ngram", F.col("doc_id").alias(k), F.col("n").alias(f"n{k}"), F.col("component").alias(f"c{k}"), (short - F.col("place")).alias(f"after_{k}"), F.col("mask").alias(f"mask_{k}"))
 
     least = _least_meetings(F.col("na"), F.col("nb"), percent)
     may_link = _similar_size(F.col("na"), F.col("nb"), percent) & (F.col("after_a") >= least) & (F.col("after_b") >= least)
-    return side("a").join(side("b"), "ngram").where((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & may_link).select("a", "b").distinct()
+    return side("a").join(side("b"), "ngram").where((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & may_link & _masks_allow(percent)).select("a", "b").distinct()
