@@ -22,41 +22,45 @@ LEAST_WORDS = 50
 _KEY = ["k_id", "k_text"]
 
 
-def _words(line: Column) -> Column:
-    """Words of a line by its single spaces; a blank line counts as one, so that starts always rise."""
-    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+#: Stands for the end of any text.
+_END = 1 << 30
 
 
 def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """(k_id, k_text, runs): per document the stretches of lines (first, last) found earlier in the corpus.
 
     k_id is the doc_id and k_text a hash of the text. Earlier means a smaller (doc_id, text
-    hash), or the same document further up. Stretches that touch or overlap are joined.
+    hash), or the same document further up. Stretches that touch or overlap are joined. Lines
+    without words count for nothing and go with the line before them.
     """
     line = F.trim(F.col("line"))
     lines = (
         docs.where("text IS NOT NULL")
         .select(F.col("doc_id").alias("k_id"), F.xxhash64("text").alias("k_text"), F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-        .select(*_KEY, "pos", F.xxhash64(line).alias("h"), _words(line).cast("long").alias("words"))
+        .select(*_KEY, "pos", F.xxhash64(line).alias("h"), F.regexp_count("line", F.lit(r"\S+")).cast("long").alias("words"))
+        .where("words > 0")
         .repartition(*[F.col(k) for k in _KEY])
         .distinct()
     )
     in_text = Window.partitionBy(*_KEY)
+    in_order = in_text.orderBy("pos")
     onward = in_text.orderBy("start").rangeBetween(0, least_words - 1)
     back = in_text.orderBy("end").rangeBetween(1 - least_words, 0)
     placed = (
-        lines.withColumn("end", F.sum("words").over(in_text.orderBy("pos")))
+        lines.withColumn("end", F.sum("words").over(in_order))
+        .withColumn("begins", F.when(F.lag("pos").over(in_order).isNull(), 0).otherwise(F.col("pos")))
+        .withColumn("until", F.coalesce(F.lead("pos").over(in_order) - 1, F.lit(_END)))
         .withColumn("start", F.col("end") - F.col("words"))
         .withColumn("whole", F.max("end").over(in_text))
-        .withColumn("onward", F.collect_list("h").over(onward))
-        .withColumn("back", F.collect_list("h").over(back))
+        .withColumn("onward", F.struct(F.collect_list("h").over(onward).alias("lines"), F.max("until").over(onward).alias("last")))
+        .withColumn("back", F.struct(F.collect_list("h").over(back).alias("lines"), F.min("begins").over(back).alias("first")))
     )
 
     def run(hashes: str, first: Column, last: Column) -> Column:
         return F.struct(F.xxhash64(hashes).alias("run"), first.cast("int").alias("first"), last.cast("int").alias("last"))
 
-    ahead = F.when(F.col("start") + least_words <= F.col("whole"), run("onward", F.col("pos"), F.col("pos") + F.size("onward") - 1))
-    behind = F.when(F.col("end") >= least_words, run("back", F.col("pos") - F.size("back") + 1, F.col("pos")))
+    ahead = F.when(F.col("start") + least_words <= F.col("whole"), run("onward.lines", F.col("begins"), F.col("onward.last")))
+    behind = F.when(F.col("end") >= least_words, run("back.lines", F.col("back.first"), F.col("until")))
     runs = placed.select(*_KEY, F.explode(F.array_compact(F.array_distinct(F.array(ahead, behind)))).alias("of")).select(*_KEY, "of.*")
     runs = settled(runs)
 

@@ -14,12 +14,12 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .hashing import text_slices, word_hashes
+from .hashing import text_slices
 from .storage import settled
-from .text_features import WIDTH, style_features
+from .text_features import WIDTH, features_and_words, style_features
 
 MARGINS = ("source", "lang", "topic")
 #: Topics, and the documents that give k-means over the corpus its start (chosen by a hash of their id).
@@ -31,22 +31,36 @@ ROUNDS = 20
 TEMPER = 0.7
 #: Part of all tokens that the sample should hold.
 KEEP = 0.5
+#: Combinations of source, language and topic that are raked in one place.
+MOST_CELLS = 1_000_000
 NONE = "(none)"
 
 
+#: Blocks of documents of one language: what is known of each, and the text features of all, compressed.
+BLOCK = "lang string, docs long, ids array<long>, sources array<string>, tokens array<long>, packed binary"
+
+
 def _packed_features(docs: DataFrame) -> DataFrame:
-    """(lang, docs, packed): text features of all documents, compressed in blocks of one language each."""
+    """Text features and word counts of all documents, in blocks; texts are read this once."""
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = [pa.string(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.string()), pa.list_(pa.int64()), pa.binary()]
         for batch in batches:
             langs = batch.column("lang").to_pandas()
             for first, data, offsets in text_slices(batch.column("text")):
-                x = style_features(data, offsets)
+                x, words = features_and_words(data, offsets)
                 of = langs.iloc[first : first + len(x)]
-                blocks = [(lang, len(at), pa.compress(x[at].tobytes(), codec="lz4", asbytes=True)) for lang, at in of.groupby(of).indices.items()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*blocks), (pa.string(), pa.int64(), pa.binary()), strict=True)], ["lang", "docs", "packed"])
+                ids, sources = (batch.column(name).slice(first, len(x)) for name in ("doc_id", "source"))
+                blocks = [(lang, len(at), ids.take(pa.array(at)).to_pylist(), sources.take(pa.array(at)).to_pylist(), words[at], pa.compress(x[at].tobytes(), codec="lz4", asbytes=True)) for lang, at in of.groupby(of).indices.items()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*blocks), kinds, strict=True)], ["lang", "docs", "ids", "sources", "tokens", "packed"])
+
+    named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("source", F.lit(NONE)).alias("source"), F.coalesce("lang", F.lit(NONE)).alias("lang"), "text")
+    return named.mapInArrow(packed, BLOCK)
+
 
-    return docs.select(F.coalesce("lang", F.lit(NONE)).alias("lang"), "text").mapInArrow(packed, "lang string, docs long, packed binary")
+def _unpacked(packed: pa.BinaryScalar, docs: int) -> np.ndarray:
+    data = pa.decompress(packed.as_buffer(), decompressed_size=docs * WIDTH * 4, codec="lz4")
+    return np.frombuffer(data, dtype=np.float32).reshape(-1, WIDTH)
 
 
 def _means(blocks: DataFrame, grouped: Callable[[str, np.ndarray], Iterable[tuple[str, np.ndarray, int]]]) -> dict[str, np.ndarray]:
@@ -68,15 +82,14 @@ def _means(blocks: DataFrame, grouped: Callable[[str, np.ndarray], Iterable[tupl
         def parts() -> Iterator[tuple[str, np.ndarray, int]]:
             for batch in batches:
                 for lang, docs, packed in zip(*(batch.column(c) for c in ("lang", "docs", "packed")), strict=True):
-                    data = pa.decompress(packed.as_buffer(), decompressed_size=docs.as_py() * WIDTH * 4, codec="lz4")
-                    yield from grouped(lang.as_py(), np.frombuffer(data, dtype=np.float32).reshape(-1, WIDTH))
+                    yield from grouped(lang.as_py(), _unpacked(packed, docs.as_py()))
 
         yield from added(parts()).to_batches()
 
     def of_key(rows: pa.Table) -> pa.Table:
         return added((key.as_py(), np.frombuffer(total.as_buffer()), docs.as_py()) for key, total, docs in zip(*(rows.column(c) for c in ("key", "total", "docs")), strict=True))
 
-    found = blocks.mapInArrow(of_partition, kind).groupBy("key").applyInArrow(of_key, kind).collect()
+    found = blocks.select("lang", "docs", "packed").mapInArrow(of_partition, kind).groupBy("key").applyInArrow(of_key, kind).collect()
     return {row["key"]: (np.frombuffer(row["total"]) / row["docs"]).astype(np.float32) for row in found}
 
 
@@ -105,13 +118,12 @@ def _start(docs: DataFrame, langs: Mapping[str, np.ndarray], topics: int, start_
     return centres
 
 
-def fit_topics(docs: DataFrame, topics: int = TOPICS, start_rows: int = START_ROWS) -> tuple[dict[str, np.ndarray], np.ndarray]:
+def fit_topics(docs: DataFrame, blocks: DataFrame, topics: int = TOPICS, start_rows: int = START_ROWS) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """Centres of text features per language, and k-means centres of what remains once these are taken off.
 
     Both are means over all documents. Taking the language's centre off keeps a topic from
     being merely a language.
     """
-    blocks = settled(_packed_features(docs))
     langs = _means(blocks, lambda lang, x: [(lang, x.sum(axis=0, dtype=np.float64), len(x))])
     centres = _start(docs, langs, topics, start_rows)
     for _ in range(ROUNDS):
@@ -129,22 +141,18 @@ def fit_topics(docs: DataFrame, topics: int = TOPICS, start_rows: int = START_RO
     return langs, centres
 
 
-def topic_and_tokens(model: tuple[dict[str, np.ndarray], np.ndarray], text: Column, lang: Column) -> Column:
-    """A struct column: the nearest topic's number as text, and the number of words of the whole text."""
+def with_topics(blocks: DataFrame, model: tuple[dict[str, np.ndarray], np.ndarray]) -> DataFrame:
+    """doc_id, source, lang, topic (the nearest one's number as text) and tokens of each document in the blocks."""
     langs, centres = model
 
-    @F.arrow_udf("struct<topic: string, tokens: long>")
-    def found(texts: pa.Array, of: pa.Array) -> pa.Array:
-        topics, tokens, of = [], [], of.to_pylist()
-        for first, data, offsets in text_slices(texts):
-            docs = len(offsets) - 1
-            own = np.stack([langs[x] for x in of[first : first + docs]])
-            topics.append(_nearest(style_features(data, offsets) - own, centres))
-            tokens.append(np.diff(word_hashes(data, offsets)[1]))
-        whole = [np.concatenate(x) if x else np.zeros(0, dtype=np.int64) for x in (topics, tokens)]
-        return pa.StructArray.from_arrays([pa.array(whole[0].astype(str), pa.string()), pa.array(whole[1].astype(np.int64))], ["topic", "tokens"])
+    def assigned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, docs, ids, sources, tokens, packed in zip(*batch.columns, strict=True):
+                topics = _nearest(_unpacked(packed, docs.as_py()) - langs[lang.as_py()], centres)
+                columns = [ids.values, sources.values, pa.repeat(lang, len(topics)), pa.array(topics.astype(str), pa.string()), tokens.values]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", *MARGINS, "tokens"])
 
-    return found(text, F.coalesce(lang, F.lit(NONE)))
+    return blocks.mapInArrow(assigned, "doc_id long, source string, lang string, topic string, tokens long")
 
 
 def rake(cells: pd.DataFrame, targets: Mapping[str, Mapping[str, float]], rounds: int = 100, within: float = 1e-6) -> np.ndarray:
@@ -204,10 +212,11 @@ def mixed(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = N
     hashes the doc_id, so it can be done again with the same result. Without ``repeat`` a
     document has one copy at most, and rare values may miss their targets.
     """
-    model = fit_topics(docs)
-    found = docs.select("doc_id", F.coalesce("source", F.lit(NONE)).alias("source"), F.coalesce("lang", F.lit(NONE)).alias("lang"), topic_and_tokens(model, F.col("text"), F.col("lang")).alias("found"))
-    found = settled(found.select("doc_id", "source", "lang", "found.topic", "found.tokens"))
-    cells = found.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).orderBy(*MARGINS).toPandas()
+    blocks = settled(_packed_features(docs))
+    found = settled(with_topics(blocks, fit_topics(docs, blocks)))
+    cells = found.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).orderBy(*MARGINS).limit(MOST_CELLS + 1).toPandas()
+    if len(cells) > MOST_CELLS:
+        raise ValueError(f"more than {MOST_CELLS} combinations of source, language and topic; group rare sources first")
     rates = cells.assign(rate=sampling_rates(cells, rake(cells, targets or tempered(cells)), keep, repeat))[[*MARGINS, "rate"]]
     rates = docs.sparkSession.createDataFrame(rates, "source string, lang string, topic string, rate double")
     chance = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("mix")), F.lit(1 << 40)) / (1 << 40)

@@ -12,10 +12,14 @@ WIDTH = BUCKETS + 2
 
 
 def style_features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return features_and_words(data, offsets)[0]
+
+
+def features_and_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Square roots of hashed byte-trigram shares, and the shares of repeated and of distinct words.
 
     Case and punctuation count, as they tell prose from tables, markup and shouting. An
-    empty text gives a row of zeros.
+    empty text gives a row of zeros. The second result is each document's number of words.
     """
     docs = len(offsets) - 1
     out = np.zeros((docs, WIDTH), dtype=np.float32)
@@ -33,4 +37,4 @@ def style_features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         if len(own):
             out[k, BUCKETS] = (own[1:] == own[:-1]).sum() / len(own)
             out[k, BUCKETS + 1] = len(np.unique(own)) / len(own)
-    return out
+    return out, np.diff(begins)

@@ -126,3 +126,17 @@ def test_stages_take_odd_rows_and_empty_tables(spark, odd_docs, tables, stage):
 def test_near_duplicates_leave_one_document(spark, odd_docs, tables):
     kept = [r["doc_id"] for r in corpus_pipeline.keep_one_of_near_duplicates(spark, odd_docs, tables).collect()]
     assert 6 not in kept and {1, 2, 3, 4, 5, 7, 8, 9} <= set(kept) and kept.count(None) == 2
+    assert kept.count(5) == 1
+
+
+def test_documents_without_an_id_are_mixed_like_others(spark, tables):
+    rows = [row(None if k % 2 else k, prose(100 + k, 30)) for k in range(200)]
+    kept = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, COLUMNS), tables).collect()
+    assert 25 < sum(r["doc_id"] is None for r in kept) < 75 and 25 < sum(r["doc_id"] is not None for r in kept) < 75
+    assert {r["text"] for r in kept} <= {r[1] for r in rows}
+
+
+def test_copies_made_of_blank_lines_are_dropped(spark, tables):
+    text = prose(1, 120).replace("\n", "\n\n")
+    kept = corpus_pipeline.cut_repeated_lines(spark, spark.createDataFrame([row(1, text), row(2, "\n" + text)], COLUMNS), tables).collect()
+    assert [(r["doc_id"], r["text"]) for r in kept] == [(1, text)]

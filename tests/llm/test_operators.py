@@ -137,6 +137,14 @@ def test_copies_lose_short_lines_after_long_ones(spark):
     assert cut_lines(spark, [(0, text), (1, text), (2, "own\n" + text)]) == {0: text, 1: "", 2: "own"}
 
 
+def test_padding_and_blank_lines_are_no_words(spark):
+    rng = random.Random(11)
+    padded = "Name" + " " * 60 + "Value"
+    passage = [prose(rng, 20) for _ in range(3)]
+    texts = [(0, padded), (1, padded), (2, "\n" * 60), (3, "\n" * 60), (4, "\n".join(passage)), (5, "\n\n" + "\n \n\n".join(passage) + "\n\n"), (6, "own\n\n" + "\n\n".join(passage) + "\n\nend")]
+    assert cut_lines(spark, texts) == dict(texts) | {5: "", 6: "own\n\nend"}
+
+
 def test_cut_lines_equal_brute_force(spark):
     rng = random.Random(8)
     pool = [prose(rng, rng.choice([1, 2, 9, 20, 30, 49, 50, 70])) for _ in range(24)]
@@ -220,7 +228,8 @@ def test_sample_itself_meets_targets(spark):
 def test_topic_centres_are_means_over_all_documents(spark):
     rng = random.Random(9)
     rows = [(i, prose(rng, 30) if i % 2 else prose(rng, 30).upper(), "rare" if i == 77 else ("en", "de", None)[i % 3], "s", 1, 0.5) for i in range(200)]
-    langs, centres = mixing.fit_topics(spark.createDataFrame(rows, DOCS), 2, 20)
+    docs = spark.createDataFrame(rows, DOCS)
+    langs, centres = mixing.fit_topics(docs, mixing._packed_features(docs), 2, 20)
     x = np.concatenate([text_features.style_features(data, offsets) for _, data, offsets in hashing.text_slices(pa.array([r[1] for r in rows]))])
     of = np.array([r[2] or mixing.NONE for r in rows])
     assert set(langs) == set(of)
