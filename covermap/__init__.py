@@ -10,7 +10,7 @@ bundles) and finds the download links that feed the weekly refresh.
 Layout:
 
 * ``sources``   readers and writers: parquet tables, zip bundles, XLSX
-  sheets, CSV members, GeoJSON, keyed parquet tables.
+  sheets, CSV members, GeoJSON, maintained tables.
 * ``functions`` column-level helpers: share and colour, British National
   Grid projection, date parsing, URL and HTML link helpers.
 * ``operators`` DataFrame -> DataFrame building blocks grouped by domain.

@@ -49,7 +49,7 @@ def duplicate_active_practices_job(
 def latest_supplier_per_practice_job(
     spark: SparkSession, tables_dir: str, output_path: str | None = None
 ) -> DataFrame:
-    """Whole latest extract line per practice code; optionally stored as a keyed table."""
+    """Whole latest extract line per practice code; optionally stored as a table."""
     latest = ext.latest_line_per_practice(
         tables.supplier_extracts(spark, tables_dir), ["supplier_name", "pcn_code", "sub_icb_code"]
     ).select("practice_code", "source_file", "line_no", "supplier_name", "pcn_code", "sub_icb_code")
