@@ -1,9 +1,14 @@
-"""Removing passages that repeat across or within documents, by hashes of short runs of lines.
+"""Removing passages that repeat across or within documents, by winnowing over line hashes.
 
-From each line, the shortest run of lines with at least LEAST_WORDS words is taken forwards,
-and another one backwards. Any line of a longer repeated passage lies in such a run within
-the passage, so a line belongs to a repeated passage exactly if one of its runs was found
-earlier. This holds whichever earlier documents the runs of one passage come from.
+A window is the shortest run of lines with at least LEAST_WORDS words that starts, or that
+ends, at a line. Each window's minimum is a fingerprint of its document. Equal windows have
+equal minima, so every repeated passage is sure to share a fingerprint; windows whose
+fingerprint lies at one place only are done with.
+
+From each shared fingerprint the match is extended both ways, over the windows around it that
+were found earlier as a whole. Any line of a longer repeated passage lies in such a window
+within the passage, so exactly the lines of repeated passages are reached, whichever earlier
+documents the parts of one passage come from.
 
 All steps are DataFrame operations. Lines travel as hashes; texts are only joined to the
 runs to delete at the end.
@@ -14,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .storage import settled
+from .storage import settled, small_side
 
 #: Repeated runs of fewer words stay.
 LEAST_WORDS = 50
@@ -52,17 +57,28 @@ def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
         .withColumn("until", F.coalesce(F.lead("pos").over(in_order) - 1, F.lit(_END)))
         .withColumn("start", F.col("end") - F.col("words"))
         .withColumn("whole", F.max("end").over(in_text))
-        .withColumn("onward", F.struct(F.collect_list("h").over(onward).alias("lines"), F.max("until").over(onward).alias("last")))
-        .withColumn("back", F.struct(F.collect_list("h").over(back).alias("lines"), F.min("begins").over(back).alias("first")))
+        .withColumn("rank", F.struct((-F.col("words")).alias("size"), "h", "pos"))  # long lines first, as they are rarer
+        .withColumn("onward", F.struct(F.collect_list("h").over(onward).alias("lines"), F.max("until").over(onward).alias("last"), F.min("rank").over(onward).alias("least")))
+        .withColumn("back", F.struct(F.collect_list("h").over(back).alias("lines"), F.min("begins").over(back).alias("first"), F.min("rank").over(back).alias("least")))
     )
 
-    def run(hashes: str, first: Column, last: Column) -> Column:
-        return F.struct(F.xxhash64(hashes).alias("run"), first.cast("int").alias("first"), last.cast("int").alias("last"))
-
-    ahead = F.when(F.col("start") + least_words <= F.col("whole"), run("onward.lines", F.col("begins"), F.col("onward.last")))
-    behind = F.when(F.col("end") >= least_words, run("back.lines", F.col("back.first"), F.col("until")))
+    def run(window: str, first: Column, last: Column) -> Column:
+        return F.struct(
+            F.xxhash64(f"{window}.lines").alias("run"),
+            first.cast("int").alias("first"),
+            last.cast("int").alias("last"),
+            F.col(f"{window}.least.h").alias("fingerprint"),
+            F.col(f"{window}.least.pos").alias("at"),
+        )
+
+    ahead = F.when(F.col("start") + least_words <= F.col("whole"), run("onward", F.col("begins"), F.col("onward.last")))
+    behind = F.when(F.col("end") >= least_words, run("back", F.col("back.first"), F.col("until")))
     runs = placed.select(*_KEY, F.explode(F.array_compact(F.array_distinct(F.array(ahead, behind)))).alias("of")).select(*_KEY, "of.*")
-    runs = settled(runs)
+    windows = settled(runs)
+
+    spot = F.struct(*_KEY, "at")
+    shared = windows.groupBy("fingerprint").agg(F.min(spot).alias("one"), F.max(spot).alias("other")).where("one <> other").select("fingerprint")
+    runs = windows.join(small_side(shared), "fingerprint", "left_semi")
 
     # Reduced before the shuffle, and kept, so that the join may split a run that is very common.
     place = F.struct(*_KEY, "first")
