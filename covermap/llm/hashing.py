@@ -74,8 +74,11 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tup
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, ASCII case ignored, and where each document's words begin."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = SPACED, first: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, ASCII case ignored, and where each document's words begin.
+
+    With ``first``, only that many bytes at the start of each word count.
+    """
     n = len(data)
     if not n:
         return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
@@ -88,6 +91,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = SPA
     opens[edges] = inside[1:-1][edges]  # a document's end also ends a word
     closes[edges - 1] = inside[1:-1][edges - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+    if first is not None:
+        ends = np.minimum(ends, starts + first)
     up, down = _Powers.of(n + 1)
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUE[data] * up[:n], out=sums[1:])

@@ -16,13 +16,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .hashing import LETTERS, text_slices, word_hashes
+from .hashing import LETTERS, mix, text_slices, word_hashes
 
 #: Toxic examples and unlabelled texts the model is fitted on, at most; chosen by a hash of their id.
 TOXIC_ROWS = 5_000
 UNLABELLED_ROWS = 10_000
-#: Words that may carry weight: those most over-represented in toxic examples.
-VOCABULARY = 512
+#: Bytes at the start of a word that stand for all its endings.
+START = 6
+#: Finds of one start in a text that are told apart; further ones count as the last of these.
+FINDS = 4
+#: Words of text after which one more find of a start is needed to count as the next.
+WORDS_PER_FIND = 250
+#: Words and starts that may carry weight: those most over-represented in toxic examples.
+VOCABULARY = 1024
 #: Standard errors by which a word's share in toxic examples must exceed its share elsewhere.
 LEAST_Z = 5.0
 STEPS = 400
@@ -43,11 +49,31 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -40, 40)))
 
 
+def words_and_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each text's words and word starts, and where each text's hashes begin.
+
+    The first, second, ... word with the same start in a text have hashes of their own, so a
+    start that is harmless once can still mark a text that repeats it. Long texts repeat every
+    start sooner or later, so several finds count as one there.
+    """
+    words, begins = word_hashes(data, offsets, LETTERS)
+    starts, _ = word_hashes(data, offsets, LETTERS, START)
+    doc = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
+    order = np.lexsort((starts, doc))
+    starts, doc = starts[order], doc[order]
+    new = np.flatnonzero(np.concatenate([[True], (starts[1:] != starts[:-1]) | (doc[1:] != doc[:-1])])[: len(starts)])
+    find = np.arange(len(starts)) - np.repeat(new, np.diff(np.append(new, len(starts))))
+    find //= 1 + np.diff(begins)[doc] // WORDS_PER_FIND
+    out = np.empty(2 * len(words), dtype=np.uint64)
+    out[0::2], out[1::2] = words, mix(starts + np.minimum(find, FINDS - 1).astype(np.uint64))
+    return out, 2 * begins
+
+
 def present_words(data: np.ndarray, offsets: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """Which of the (sorted) vocabulary's word hashes each whole text contains."""
+    """Which of the (sorted) vocabulary's hashes of words and starts each whole text contains."""
     docs = len(offsets) - 1
     out = np.zeros((docs, len(vocabulary)), dtype=np.float32)
-    hashes, begins = word_hashes(data, offsets, LETTERS)
+    hashes, begins = words_and_starts(data, offsets)
     if len(hashes) and len(vocabulary):
         at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
         hit = np.flatnonzero(vocabulary[at] == hashes)
@@ -98,7 +124,7 @@ def train_toxicity(docs: DataFrame, examples: DataFrame, prior: float | None = N
         for batch in batches:
             marks = batch.column("toxic").to_numpy()
             for start, data, offsets in text_slices(batch.column("text")):
-                hashes, begins = word_hashes(data, offsets, LETTERS)
+                hashes, begins = words_and_starts(data, offsets)
                 for mark in (0, 1):
                     own = [np.unique(hashes[begins[k] : begins[k + 1]]) for k in range(len(offsets) - 1) if marks[start + k] == mark]
                     words, found = np.unique(np.concatenate(own), return_counts=True) if own else (hashes[:0], hashes[:0])

@@ -203,6 +203,21 @@ def test_classifiers_on_held_out_documents(spark):
     assert np.mean([a == b for a, b in held]) > 0.97 and all(0 <= r["score"] <= 1 for r in scores) and len(scores) == 402
 
 
+def test_toxic_words_are_known_by_their_starts(spark):
+    rng = random.Random(12)
+    texts, toxic = [], []
+    for i in range(600):
+        words = prose(rng, rng.choice([30, 80])).split()
+        bad = i % 5 == 0
+        for _ in range(3 if bad else i % 3 == 0):  # made-up insults, each with an ending of its own
+            words.insert(rng.randrange(len(words)), "grobnik" + "".join(rng.choices("aeioulmnrst", k=5)))
+        texts.append((i, " ".join(words)))
+        toxic.append((i, int(bad)))
+    scores = toxicity.scored_toxicity(documents(spark, texts), spark.createDataFrame(toxic, "doc_id long, toxic int")).collect()
+    held = [(r["predicted"], dict(toxic)[r["doc_id"]]) for r in scores if r["held_out"]]
+    assert np.mean([a == b for a, b in held]) > 0.97
+
+
 def test_mixing_meets_targets(spark):
     import pandas as pd
 
