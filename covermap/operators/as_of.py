@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from covermap.operators.coverage import DEFAULT_CATEGORIES, coverage_table
-from covermap.operators.extracts import LINE_KEY, latest_line_per_file, per_file
+from covermap.operators.coverage import DEFAULT_CATEGORIES, category_counts
+from covermap.operators.extracts import LINE_KEY, latest_line_per_file, latest_line_per_practice, per_file
+from covermap.operators.memberships import active_memberships, first_parent_per_pcn
 
 AS_OF = "as_of_file"
 LINE = (AS_OF, "practice_code", *LINE_KEY, "supplier_name")
@@ -24,14 +25,25 @@ def lines_as_of(extracts: DataFrame, files: list[str]) -> DataFrame:
     return lines.withColumn(AS_OF, F.explode(newest)).select(*LINE)
 
 
-def coverage_as_of_files(partner_rows: DataFrame, lines: DataFrame, files: list[str]) -> DataFrame:
+def counted_as_of(partner_rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines that take part in the counts, with their practice's network.
+
+    ``lines`` has one line per practice and file. Memberships are the same for every file, so
+    the lines look them up; the sheet is never repeated per file.
+    """
+    members = active_memberships(partner_rows).where(F.col("pcn_code").isNotNull()).select("practice_code", "pcn_code")
+    return lines.where(F.col("supplier_name").isNotNull()).join(members, "practice_code")
+
+
+def coverage_as_of_files(partner_rows: DataFrame, lines: DataFrame) -> DataFrame:
     """One coverage table per file, from lines that carry the file they count for."""
-    sheet = partner_rows.withColumn(AS_OF, F.explode(F.lit(files).cast("array<string>")))
-    return coverage_table(sheet, lines, scope=(AS_OF,))
+    counts = category_counts(counted_as_of(partner_rows, lines), DEFAULT_CATEGORIES, (AS_OF,))
+    parents = first_parent_per_pcn(partner_rows).select("pcn_code", "sub_icb_code")
+    return counts.join(parents, "pcn_code", "left").select(AS_OF, "pcn_code", *DEFAULT_CATEGORIES, "sub_icb_code")
 
 
 def published_lines(extracts: DataFrame, days: int) -> DataFrame:
-    """The lines known ``days`` after each file arrived, as far as they can be a practice's latest.
+    """Each practice's latest line as of each file, among those known ``days`` after that file arrived.
 
     Nearly all lines of a file are there before it or any later file is published; of those
     only the latest per practice is kept. The few late ones go to just the files published
@@ -49,19 +61,19 @@ def published_lines(extracts: DataFrame, days: int) -> DataFrame:
     late = known.where(~settled & F.col("practice_code").isNotNull()).withColumn("schedule", published.agg(schedule).scalar())
     shown = F.filter("schedule", lambda f: (f["source_file"] >= F.col("source_file")) & (f["published_at"] >= F.col("ingested_at")))
     late = late.withColumn(AS_OF, F.explode(F.transform(shown, lambda f: f["source_file"]))).select(*LINE)
-    return lines_as_of(known.where(settled), names).unionByName(late)
+    return latest_line_per_practice(lines_as_of(known.where(settled), names).unionByName(late), ["supplier_name"], (AS_OF,))
 
 
 def coverage_restatements(partner_rows: DataFrame, extracts: DataFrame, days: int = 14) -> DataFrame:
     """Network counts per file that lines arriving more than ``days`` after it have changed."""
     names = [row["source_file"] for row in extracts.select("source_file").distinct().collect()]
     views = {"published": published_lines(extracts, days), "final": lines_as_of(extracts, names)}
-    tables = [coverage_as_of_files(partner_rows, lines, names).withColumn("view", F.lit(view)) for view, lines in views.items()]
+    lines = [rows.select(AS_OF, "practice_code", "supplier_name", F.lit(view).alias("view")) for view, rows in views.items()]
     counts = [
-        F.coalesce(F.sum(F.when(F.col("view") == view, F.col(supplier))), F.lit(0)).alias(f"{supplier.lower()}_{view}")
+        F.count_if((F.col("view") == view) & (F.col("supplier_name") == supplier)).alias(f"{supplier.lower()}_{view}")
         for supplier in DEFAULT_CATEGORIES
         for view in views
     ]
-    compared = tables[0].unionByName(tables[1]).groupBy(F.col(AS_OF).alias("source_file"), "pcn_code").agg(*counts)
+    compared = counted_as_of(partner_rows, lines[0].unionByName(lines[1])).groupBy(F.col(AS_OF).alias("source_file"), "pcn_code").agg(*counts)
     differs = [F.col(f"{supplier.lower()}_published") != F.col(f"{supplier.lower()}_final") for supplier in DEFAULT_CATEGORIES]
     return compared.where(differs[0] | differs[1] | differs[2])

@@ -90,7 +90,7 @@ def bundle_table_drift(loaded: Bundles, partner_rows: DataFrame, extracts: DataF
     """Networks whose figures differ between a bundle and the tables as of its CSV, and which bundles were compared."""
     mem.assert_unique_active(partner_rows)
     files = [row["extract_file"] for row in loaded.extracts.select("extract_file").distinct().collect()]
-    stored = coverage_as_of_files(partner_rows, lines_as_of(extracts, files), files).withColumnRenamed(AS_OF, "extract_file")
+    stored = coverage_as_of_files(partner_rows, lines_as_of(extracts, files)).withColumnRenamed(AS_OF, "extract_file")
     stored = stored.select("extract_file", "pcn_code", *[F.col(name).alias(f"{name.lower()}_tables") for name in FIGURES])
     sides = loaded.figures().join(loaded.extracts, "bundle_id").join(stored, ["extract_file", "pcn_code"], "left")
     columns, differs = [], F.lit(False)
