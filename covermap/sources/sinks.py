@@ -40,12 +40,12 @@ def write_lines(lines: DataFrame, path: str, order_col: str = "line_no", text_co
     """Overwrite ``path`` with one text file holding ``text_col`` ordered by ``order_col``.
 
     The output is a single file by design (an export for people and
-    spreadsheet tools), so it is written by one task; callers only pass
-    small, already aggregated tables.
+    spreadsheet tools), so one task writes it. That task reads finished lines
+    only: they are made by as many tasks as their own plan has.
     """
     (
         lines.select(order_col, text_col)
-        .coalesce(1)
+        .repartition(1)
         .sortWithinPartitions(order_col)
         .select(text_col)
         .write.mode("overwrite")

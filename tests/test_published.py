@@ -186,6 +186,22 @@ def test_geojson_file_holds_the_map(spark, sf0001, scratch):
             assert feature["geometry"]["coordinates"] == json.loads(source["geometry"]["coordinates"])
 
 
+def test_the_map_file_is_read_back_in_parts(spark, scratch):
+    shapes = [(k, {"code": f"N{k}", "name": f"a\n{k}"}, ("Point", f"[{k}.5,\n 52]")) for k in range(300)]
+    features = spark.createDataFrame(shapes[::-1], "feature_id long, properties map<string,string>, geometry struct<type:string,coordinates:string>")
+    coloured = spark.createDataFrame([(f"N{k}", 1, 0, 1.0, 255) for k in range(300)], "pcn_code string, EMIS long, TPP long, emis_share double, colour_bin int")
+    geo.write_map_geojson(geo.map_geojson(features, coloured), f"{scratch}/map")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        stored = geo.geojson.read_feature_lines(spark, f"{scratch}/map", geo.MAP_PROPERTIES)
+        assert stored.rdd.getNumPartitions() > 5
+        found = sorted((r["feature_pos"], r["properties"]["name"], json.loads(r["geometry"]["coordinates"])) for r in stored.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert found == [(k, f"a\n{k}", [k + 0.5, 52]) for k in range(300)]
+
+
 def test_strict_discovery_names_the_entries(spark, sf001):
     failed = [r for r in links.discover_downloads_job(spark, sf001).collect() if r["status"] != "ok"]
     with pytest.raises(links.DiscoveryError) as error:
