@@ -45,3 +45,11 @@ def test_restatements_leave_the_sheet_as_it_is(sheet, extracts):
     # C's line came after m1 and m2 were published, and before m3 was.
     assert {tuple(r) for r in found.collect()} == {("m1.csv", "N2", 0, 1, 0, 0, 0, 0), ("m2.csv", "N2", 0, 1, 0, 0, 0, 0)}
     assert repeats(found) == 3
+
+
+def test_parents_are_kept_once_per_network(sheet, extracts):
+    """What joins the counts has a row per network, however many files there are."""
+    found = as_of.coverage_as_of_files(sheet, as_of.lines_as_of(extracts, FILES))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    parents = plan[plan.index("min(struct(") :]
+    assert as_of.AS_OF not in parents
