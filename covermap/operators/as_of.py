@@ -12,32 +12,47 @@ from covermap.operators.memberships import active_memberships, first_parent_per_
 AS_OF = "as_of_file"
 LINE = (AS_OF, "practice_code", *LINE_KEY, "supplier_name")
 
+# Extract lines that one task sorts; they take some 150 MB there.
+LINES_PER_TASK = 1_000_000
+
 
 def lines_as_of(extracts: DataFrame, files: list[str]) -> DataFrame:
-    """Each practice's latest line as of each of ``files``: as_of_file and the line.
+    """Each practice's latest lines as of ``files``: the line, and in as_of_file all files that it is the latest for.
 
     A practice's last line in a file stays its latest one until the next file that lists it,
-    so every line is given to the files in between instead of being compared with all others.
+    so every line is given the files in between instead of being compared with all others.
+
+    More lines are dealt to more tasks, so what a task sorts doesn't grow with the table. Lines
+    first meet per practice and file: a placeholder code on many lines is down to one line per
+    file when all files of a practice meet.
     """
+    tasks = max(extracts.sparkSession.sparkContext.defaultParallelism, extracts.count() // LINES_PER_TASK + 1)
     by_practice = Window.partitionBy("practice_code").orderBy("source_file")
-    lines = latest_line_per_file(extracts).withColumn("until", F.lead("source_file").over(by_practice))
+    listed = extracts.where(F.col("practice_code").isNotNull()).select("practice_code", *LINE_KEY, "supplier_name")
+    last = latest_line_per_file(listed.repartition(tasks, "practice_code", "source_file")).repartition(tasks, "practice_code")
+    lines = last.withColumn("until", F.lead("source_file").over(by_practice))
     newest = F.filter(F.lit(files).cast("array<string>"), lambda f: (f >= F.col("source_file")) & (F.col("until").isNull() | (f < F.col("until"))))
-    return lines.withColumn(AS_OF, F.explode(newest)).select(*LINE)
+    return lines.withColumn(AS_OF, newest).select(*LINE)
+
+
+def per_as_of_file(lines: DataFrame) -> DataFrame:
+    """``lines_as_of`` with a row for each file that a line is the latest for."""
+    return lines.withColumn(AS_OF, F.explode(AS_OF))
 
 
 def counted_as_of(partner_rows: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines that take part in the counts, with their practice's network.
 
-    ``lines`` has one line per practice and file. Memberships are the same for every file, so
-    the lines look them up; the sheet is never repeated per file.
+    Memberships are the same for every file, so the lines look them up; the sheet is never
+    repeated per file.
     """
     members = active_memberships(partner_rows).where(F.col("pcn_code").isNotNull()).select("practice_code", "pcn_code")
     return lines.where(F.col("supplier_name").isNotNull()).join(members, "practice_code")
 
 
 def coverage_as_of_files(partner_rows: DataFrame, lines: DataFrame) -> DataFrame:
-    """One coverage table per file, from lines that carry the file they count for."""
-    counts = category_counts(counted_as_of(partner_rows, lines), DEFAULT_CATEGORIES, (AS_OF,))
+    """One coverage table per file, from ``lines_as_of``; lines are repeated per file only after they met their network."""
+    counts = category_counts(per_as_of_file(counted_as_of(partner_rows, lines)), DEFAULT_CATEGORIES, (AS_OF,))
     parents = first_parent_per_pcn(partner_rows).select("pcn_code", "sub_icb_code")
     return counts.join(parents, "pcn_code", "left").select(AS_OF, "pcn_code", *DEFAULT_CATEGORIES, "sub_icb_code")
 
@@ -61,13 +76,13 @@ def published_lines(extracts: DataFrame, days: int) -> DataFrame:
     late = known.where(~settled & F.col("practice_code").isNotNull()).withColumn("schedule", published.agg(schedule).scalar())
     shown = F.filter("schedule", lambda f: (f["source_file"] >= F.col("source_file")) & (f["published_at"] >= F.col("ingested_at")))
     late = late.withColumn(AS_OF, F.explode(F.transform(shown, lambda f: f["source_file"]))).select(*LINE)
-    return latest_line_per_practice(lines_as_of(known.where(settled), names).unionByName(late), ["supplier_name"], (AS_OF,))
+    return latest_line_per_practice(per_as_of_file(lines_as_of(known.where(settled), names)).unionByName(late), ["supplier_name"], (AS_OF,))
 
 
 def coverage_restatements(partner_rows: DataFrame, extracts: DataFrame, days: int = 14) -> DataFrame:
     """Network counts per file that lines arriving more than ``days`` after it have changed."""
     names = [row["source_file"] for row in extracts.select("source_file").distinct().collect()]
-    views = {"published": published_lines(extracts, days), "final": lines_as_of(extracts, names)}
+    views = {"published": published_lines(extracts, days), "final": per_as_of_file(lines_as_of(extracts, names))}
     lines = [rows.select(AS_OF, "practice_code", "supplier_name", F.lit(view).alias("view")) for view, rows in views.items()]
     counts = [
         F.count_if((F.col("view") == view) & (F.col("supplier_name") == supplier)).alias(f"{supplier.lower()}_{view}")

@@ -53,3 +53,17 @@ def test_parents_are_kept_once_per_network(sheet, extracts):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     parents = plan[plan.index("min(struct(") :]
     assert as_of.AS_OF not in parents
+
+
+def test_more_lines_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(as_of, "LINES_PER_TASK", 10)
+    rows = [(f"m{k % 3 + 1}.csv", k, f"P{k // 3}", "EMIS") for k in range(600)]
+    lines = as_of.lines_as_of(spark.createDataFrame(rows, "source_file string, line_no long, practice_code string, supplier_name string"), FILES)
+    assert lines.rdd.getNumPartitions() > 60
+    assert {(r["practice_code"], r["line_no"], *r[as_of.AS_OF]) for r in lines.collect()} == {(code, line, file) for file, line, code, _ in rows}
+
+
+def test_lines_meet_their_network_before_they_are_repeated_per_file(sheet, extracts):
+    found = as_of.coverage_as_of_files(sheet, as_of.lines_as_of(extracts, FILES))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Join Inner")
